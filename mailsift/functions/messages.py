@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 # Characters removed from both ends of a header line: U+0000 to U+0020.
 LINE_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def _empty_strings():
+    return F.array().cast("array<string>")
 
 
 def _col(c):
@@ -30,7 +33,7 @@ def split_lines(text) -> Column:
     """Lines of a text; a final terminator adds no empty line and empty text gives none."""
     t = _col(text)
     without_last = F.regexp_replace(t, r"(\r\n|\r|\n)\z", "")
-    return F.when(t == F.lit(""), _EMPTY_STRINGS).otherwise(F.split(without_last, r"\r\n|\r|\n", -1))
+    return F.when(t == F.lit(""), _empty_strings()).otherwise(F.split(without_last, r"\r\n|\r|\n", -1))
 
 
 def trim_lines(lines) -> Column:
@@ -100,6 +103,6 @@ def split_recipient_header(value) -> Column:
     return (
         F.when(v.isNull(), F.lit(None).cast("array<string>"))
         .when(v == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), _EMPTY_STRINGS)
+        .when(stripped == F.lit(""), _empty_strings())
         .otherwise(F.split(stripped, ",", -1))
     )

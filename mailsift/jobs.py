@@ -472,3 +472,26 @@ def communication_pagerank(spark, d):
 
 def domain_traffic_matrix(spark, d):
     return graph.domain_traffic_matrix(_mail(spark, d))
+
+
+# ---- reference SQL (DuckDB, over the stored tables as views) --------------------------------
+# Round trips through a sink return the stored rows unchanged.
+
+MAIL_ARCHIVE_ROWS_SQL = "SELECT * FROM mail_archive"
+
+YEAR_FOLDER_COUNTS_SQL = """
+SELECT strftime(epoch_ms(dateUtcEpoch), '%Y') AS year, count(*) AS messages FROM mail_archive GROUP BY 1
+"""
+
+ONE_YEAR_ROWS_SQL = """
+SELECT *, '2001' AS year FROM mail_archive WHERE year(epoch_ms(dateUtcEpoch)) = 2001
+"""
+
+COMPANY_SENDER_COUNTS_SQL = """
+SELECT "from", count(*) AS messages FROM mail_archive WHERE suffix("from", '@borealpower.example') GROUP BY 1
+"""
+
+TOP_COMPANY_SENDER_COUNT_SQL = """
+SELECT "from", count(*) AS count FROM mail_archive WHERE suffix("from", '@borealpower.example')
+GROUP BY 1 ORDER BY count DESC, "from" LIMIT 1
+"""

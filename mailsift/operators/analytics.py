@@ -388,3 +388,172 @@ def thread_summary(mail: DataFrame) -> DataFrame:
         .groupBy("thread")
         .agg(_count().alias("messages"), F.count_distinct("from").alias("senders"), F.min("_d").alias("first_date"), F.max("_d").alias("last_date"))
     )
+
+
+# ---- reference SQL (DuckDB, over the stored tables as views) --------------------------------
+# Each constant states what the query of the same name returns, for checking it.
+
+_YEAR = "CAST(year(epoch_ms(dateUtcEpoch)) AS INTEGER)"
+_BOX = "mailFields['UserName']"
+
+TOP_SENDERS_SQL = """
+SELECT "from", count(*) AS count FROM mail_archive
+GROUP BY "from" ORDER BY count DESC, "from" ASC LIMIT 10
+"""
+
+TOP_MAILBOXES_SQL = f"""
+SELECT {_BOX} AS "user", count(*) AS count FROM mail_archive
+WHERE {_BOX} IS NOT NULL GROUP BY 1 ORDER BY count DESC, "user" ASC LIMIT 10
+"""
+
+MAIL_PER_MAILBOX_SQL = f"""
+SELECT {_BOX} AS "user", count(*) AS count FROM mail_archive
+WHERE {_BOX} IS NOT NULL GROUP BY 1 ORDER BY count DESC, "user" ASC
+"""
+
+MAIL_COUNT_SQL = "SELECT count(*) AS count FROM mail_archive"
+
+DISTINCT_SENDER_COUNT_SQL = 'SELECT count(*) AS count FROM (SELECT DISTINCT "from" FROM mail_archive)'
+
+MAIL_PER_YEAR_SQL = f"SELECT {_YEAR} AS year, count(*) AS count FROM mail_archive GROUP BY 1 ORDER BY 1"
+
+HEADER_COUNT_STATS_SQL = f"""
+SELECT count(*) AS count, avg(cardinality(mailFields)) AS mean, stddev_pop(cardinality(mailFields)) AS stdev,
+       CAST(max(cardinality(mailFields)) AS INTEGER) AS max, CAST(min(cardinality(mailFields)) AS INTEGER) AS min
+FROM mail_archive WHERE {_YEAR} = 2000 AND mailFields IS NOT NULL
+"""
+
+TOTAL_ATTACHMENTS_SQL = "SELECT CAST(coalesce(sum(len(attachments)), 0) AS BIGINT) AS total FROM mail_archive"
+
+CONDITIONAL_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE "to" IS NOT NULL AND len("to") % 2 = 0) AS count FROM mail_archive
+"""
+
+MAIL_FROM_SENDER_SQL = """
+WITH top AS (SELECT "from" FROM mail_archive GROUP BY 1 ORDER BY count(*) DESC, "from" LIMIT 1)
+SELECT * FROM mail_archive WHERE "from" IN (SELECT "from" FROM top)
+"""
+
+MAIL_BEFORE_CUTOFF_SQL = """
+SELECT uuid, dateUtcEpoch, strftime(epoch_ms(dateUtcEpoch), '%Y-%m-%d %H:%M:%S') AS dateString
+FROM mail_archive WHERE dateUtcEpoch < 315532800000 ORDER BY dateUtcEpoch, uuid
+"""
+
+MAIL_FROM_DOMAIN_SQL = """SELECT * FROM mail_archive WHERE suffix("from", '@borealpower.example')"""
+
+SENDER_LOCAL_PART_SQL = """SELECT uuid, "from", split_part("from", '@', 1) AS fromEmailPrefix FROM mail_archive"""
+
+MAIL_TIMESTAMPS_SQL = """
+SELECT uuid, dateUtcEpoch, epoch_ms(dateUtcEpoch) AS dateUtc,
+       strftime(epoch_ms(dateUtcEpoch), '%Y-%m-%d %H:%M:%S') AS dateString
+FROM mail_archive
+"""
+
+DATE_PARTITION_KEYS_SQL = """
+SELECT uuid, strftime(epoch_ms(dateUtcEpoch), '%Y') AS year, strftime(epoch_ms(dateUtcEpoch), '%m') AS month,
+       strftime(epoch_ms(dateUtcEpoch), '%d') AS day
+FROM mail_archive
+"""
+
+HEADER_VALUE_SQL = f"SELECT uuid, {_BOX} AS value FROM mail_archive"
+
+EXPLODE_HEADERS_SQL = """
+SELECT uuid, unnest(map_keys(mailFields)) AS key, unnest(map_values(mailFields)) AS value FROM mail_archive
+"""
+
+RECIPIENTS_AND_ATTACHMENTS_SQL = """
+SELECT uuid, "to", cc, bcc, CAST(len("to") AS INTEGER) AS to_count, CAST(len(cc) AS INTEGER) AS cc_count,
+       CAST(len(bcc) AS INTEGER) AS bcc_count, CAST(len(attachments) AS INTEGER) AS attachment_count,
+       list_transform(attachments, lambda a: a.fileName) AS attachment_names
+FROM mail_archive
+"""
+
+MESSAGE_FINGERPRINTS_SQL = "SELECT uuid, md5(body) AS fingerprint FROM mail_archive"
+
+MAIL_PER_WEEKDAY_HOUR_SQL = """
+SELECT CAST(isodow(epoch_ms(dateUtcEpoch)) AS INTEGER) AS weekday, CAST(hour(epoch_ms(dateUtcEpoch)) AS INTEGER) AS hour,
+       count(*) AS count
+FROM mail_archive WHERE dateUtcEpoch <> 0 GROUP BY 1, 2
+"""
+
+INTERNAL_SHARE_BY_YEAR_SQL = f"""
+SELECT year, internal, external, internal / (internal + external) AS internal_share FROM (
+  SELECT {_YEAR} AS year, count(*) FILTER (WHERE suffix("from", '@borealpower.example')) AS internal,
+         count(*) FILTER (WHERE NOT suffix("from", '@borealpower.example')) AS external
+  FROM mail_archive GROUP BY 1)
+"""
+
+SENDER_ACTIVITY_BY_YEAR_SQL = f'SELECT "from", {_YEAR} AS year, count(*) AS count FROM mail_archive GROUP BY 1, 2'
+
+NEW_SENDERS_BY_MONTH_SQL = """
+SELECT strftime(epoch_ms(first), '%Y-%m') AS month, count(*) AS senders FROM (
+  SELECT "from", min(dateUtcEpoch) AS first FROM mail_archive WHERE dateUtcEpoch <> 0 GROUP BY 1)
+GROUP BY 1
+"""
+
+MAILBOX_ACTIVITY_SPAN_SQL = f"""
+SELECT {_BOX} AS "user", count(*) AS messages, count(*) FILTER (WHERE dateUtcEpoch <> 0) AS dated,
+       epoch_ms(min(nullif(dateUtcEpoch, 0))) AS first_date, epoch_ms(max(nullif(dateUtcEpoch, 0))) AS last_date
+FROM mail_archive WHERE {_BOX} IS NOT NULL GROUP BY 1
+"""
+
+MAILBOX_FOLDER_SIZES_SQL = f"""
+SELECT {_BOX} AS "user", mailFields['FolderName'] AS folder, count(*) AS count
+FROM mail_archive WHERE {_BOX} IS NOT NULL GROUP BY 1, 2
+"""
+
+BAD_DATE_REPORT_SQL = f"""
+SELECT * FROM (
+  SELECT {_BOX} AS "user", count(*) AS messages, count(*) FILTER (WHERE dateUtcEpoch = 0) AS zero_dates,
+         count(*) FILTER (WHERE dateUtcEpoch <> 0 AND dateUtcEpoch < 315532800000) AS early_dates
+  FROM mail_archive GROUP BY 1)
+WHERE zero_dates + early_dates > 0
+"""
+
+RECIPIENT_FANOUT_STATS_SQL = """
+SELECT "from", count(*) AS messages, CAST(sum(n) AS BIGINT) AS total_recipients,
+       sum(n) / count(*) AS avg_recipients, CAST(max(n) AS INTEGER) AS max_recipients
+FROM (SELECT "from", coalesce(len("to"), 0) + coalesce(len(cc), 0) + coalesce(len(bcc), 0) AS n FROM mail_archive)
+GROUP BY 1
+"""
+
+_TRIM = "regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')"
+
+TOP_RECIPIENTS_SQL = f"""
+SELECT recipient, count(*) AS messages FROM (
+  SELECT unnest(list_distinct(list_filter(list_transform("to", lambda x: {_TRIM}), lambda x: x <> ''))) AS recipient
+  FROM mail_archive)
+GROUP BY 1 ORDER BY messages DESC, recipient ASC LIMIT 10
+"""
+
+HEADER_KEY_INVENTORY_SQL = """
+SELECT key, count(*) AS messages, count(*) FILTER (WHERE value = '') AS empty_values FROM (
+  SELECT unnest(map_keys(mailFields)) AS key, unnest(map_values(mailFields)) AS value FROM mail_archive)
+GROUP BY 1
+"""
+
+ATTACHMENT_TYPE_SUMMARY_SQL = """
+SELECT a.mimeType AS mimeType, count(*) AS attachments, count(DISTINCT uuid) AS messages,
+       CAST(sum(a.size) AS BIGINT) AS total_size, CAST(sum(coalesce(octet_length(a.data), 0)) AS BIGINT) AS data_bytes
+FROM (SELECT uuid, unnest(attachments) AS a FROM mail_archive)
+GROUP BY 1
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT * FROM (
+  SELECT mailFields['Message-ID'] AS message_id, count(*) AS copies,
+         count(DISTINCT mailFields['UserName']) AS mailboxes, count(DISTINCT body) AS bodies
+  FROM mail_archive WHERE mailFields['Message-ID'] IS NOT NULL GROUP BY 1)
+WHERE copies >= 2
+"""
+
+THREAD_SUMMARY_SQL = """
+SELECT thread, count(*) AS messages, count(DISTINCT "from") AS senders,
+       min(nullif(dateUtcEpoch, 0)) AS first_date, max(nullif(dateUtcEpoch, 0)) AS last_date
+FROM (
+  SELECT lower(trim(regexp_replace(regexp_replace(subject, '^(\\s*(re|fw|fwd):)+', '', 'i'), '\\s+', ' ', 'g'))) AS thread,
+         "from", dateUtcEpoch
+  FROM mail_archive)
+WHERE thread <> '' AND thread <> 'xunknownsubject'
+GROUP BY 1
+"""

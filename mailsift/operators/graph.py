@@ -127,3 +127,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         if stats["delta"] is not None and stats["delta"] < tol / n:
             break
     return ranks.select(F.col("id").alias("address"), "rank")
+
+
+# ---- reference SQL (DuckDB, over the stored tables as views) --------------------------------
+
+_CLEAN = (
+    "list_distinct(list_filter(list_transform(flatten([coalesce(\"to\", []), coalesce(cc, []), coalesce(bcc, [])]), "
+    "lambda x: regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), lambda x: x <> ''))"
+)
+
+COMMUNICATION_EDGES_SQL = f"""
+SELECT sender, recipient, count(*) AS messages FROM (
+  SELECT "from" AS sender, unnest({_CLEAN}) AS recipient FROM mail_archive)
+GROUP BY 1, 2
+"""
+
+_DOMAIN = (
+    "CASE WHEN strpos({a}, '@') > 0 THEN lower(regexp_replace(regexp_replace("
+    "regexp_replace(string_split({a}, '@')[-1], '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), '>$', ''), "
+    "'^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')) END"
+)
+
+DOMAIN_TRAFFIC_MATRIX_SQL = f"""
+SELECT sender_domain, recipient_domain, count(*) AS deliveries FROM (
+  SELECT {_DOMAIN.format(a='"from"')} AS sender_domain, {_DOMAIN.format(a='r')} AS recipient_domain FROM (
+    SELECT "from", unnest(list_distinct(list_transform({_CLEAN}, lambda x: lower(x)))) AS r FROM mail_archive))
+WHERE sender_domain IS NOT NULL AND recipient_domain IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -75,3 +75,27 @@ def validate_mail_table(mail: DataFrame) -> DataFrame:
 
 def defect_counts(defects: DataFrame) -> DataFrame:
     return defects.groupBy("defect").agg(F.count(F.lit(1)).alias("records"))
+
+
+# ---- reference SQL (DuckDB, over the stored tables as views) --------------------------------
+
+VALIDATE_MAIL_TABLE_SQL = """
+SELECT DISTINCT uuid, defect FROM (
+  SELECT uuid, 'unknown_date' AS defect FROM mail_archive WHERE dateUtcEpoch = 0
+  UNION ALL SELECT uuid, 'early_date' FROM mail_archive WHERE dateUtcEpoch <> 0 AND dateUtcEpoch < 315532800000
+  UNION ALL SELECT uuid, 'no_mailbox' FROM mail_archive
+    WHERE mailFields IS NULL OR NOT list_contains(map_keys(mailFields), 'UserName')
+  UNION ALL SELECT uuid, 'default_sender' FROM mail_archive WHERE "from" = 'XUnknownFrom@unknown.com'
+  UNION ALL SELECT uuid, 'empty_sender' FROM mail_archive WHERE "from" = ''
+  UNION ALL SELECT uuid, 'duplicate_uuid' FROM mail_archive
+    WHERE uuid IN (SELECT uuid FROM mail_archive WHERE uuid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT uuid, 'null_required' FROM mail_archive
+    WHERE uuid IS NULL OR "from" IS NULL OR dateUtcEpoch IS NULL OR subject IS NULL OR body IS NULL)
+"""
+
+DEDUPE_MAIL_ARCHIVE_SQL = """
+SELECT m.* FROM mail_archive m JOIN (
+  SELECT min(uuid) AS uuid FROM mail_archive
+  GROUP BY "from", "to", cc, bcc, dateUtcEpoch, subject, list_sort(map_entries(mailFields)), body, attachments
+) k USING (uuid)
+"""

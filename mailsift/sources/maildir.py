@@ -125,3 +125,20 @@ def count_files(files: DataFrame, root: str) -> DataFrame:
         .select("path")
         .agg(F.count_distinct("path").cast("long").alias("files"))
     )
+
+
+# ---- reference SQL (DuckDB, over the stored listing as the view mail_files) -----------------
+
+MAILDIR_SCAN_SQL = """
+SELECT path, parts[1] AS userName, array_to_string(parts[2:len(parts) - 1], '/') AS folderName,
+       parts[len(parts)] AS fileName, length, content
+FROM (
+  SELECT *, string_split(substr(path, length('file:/srv/mailroot/maildir/') + 1), '/') AS parts,
+         row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC) AS rn
+  FROM mail_files WHERE starts_with(path, 'file:/srv/mailroot/maildir/'))
+WHERE rn = 1 AND len(parts) >= 3
+"""
+
+MAILDIR_FILE_COUNT_SQL = """
+SELECT count(DISTINCT path) AS files FROM mail_files WHERE starts_with(path, 'file:/srv/mailroot/maildir/')
+"""
