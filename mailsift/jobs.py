@@ -248,14 +248,14 @@ def sender_role_lookup(spark, d):
 def prepare_roles(spark, d):
     out = scratch_path(spark, "roles-csv")
     role_plans.prepare_roles(_staff_lines(spark, d), output=out)
-    return spark.read.schema(role_sources.ROLES_SCHEMA).option("header", "true").csv(out)
+    return role_sources.read_roles_csv_file(spark, out)
 
 
 def roles_csv_sink(spark, d):
     roles_df, _ = role_plans.prepare_roles(_staff_lines(spark, d))
     out = scratch_path(spark, "roles-csv")
     role_sinks.write_roles_csv(roles_df, out)
-    return spark.read.schema(role_sources.ROLES_SCHEMA).option("header", "true").csv(out)
+    return role_sources.read_roles_csv_file(spark, out)
 
 
 # ---- stored mail tables ------------------------------------------------------------------
