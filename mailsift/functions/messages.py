@@ -60,25 +60,43 @@ def _starts_header(x):
     return (F.instr(x, ": ") > 0) | x.endswith(":")
 
 
-def header_entries(hlines) -> Column:
-    """Array of (key, value) structs in order, continuation lines unfolded; may repeat keys."""
+def _key_of(x):
+    sep = F.instr(x, ": ")
+    return F.when(sep > 0, x.substr(F.lit(1), sep - 1)).otherwise(x.substr(F.lit(1), F.length(x) - 1))
+
+
+def _value_of(x):
+    sep = F.instr(x, ": ")
+    return F.when(sep > 0, x.substr(sep + 2, F.length(x))).otherwise(F.lit(""))
+
+
+def unfolded_headers(hlines) -> Column:
+    """Header lines unfolded into one string per header, in order: key, a CR, then value.
+
+    A line that starts a header opens a new segment after a line feed; any other line
+    continues the open one after a space. Lines never contain CR or LF (the text was split
+    there), so one join and one split unfold every message in linear time, and every
+    lambda refers only to its own element.
+    """
     h = _col(hlines)
-    n = F.size(h)
-    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    starts = F.filter(positions, lambda i: F.coalesce(_starts_header(F.get(h, i - 1)), F.lit(False)))
-    bounds = F.concat(starts, F.array(n + 1))
+    marked = F.transform(
+        h,
+        lambda x: F.when(_starts_header(x), F.concat(F.lit("\n"), _key_of(x), F.lit("\r"), _value_of(x))).otherwise(
+            F.concat(F.lit(" "), x)
+        ),
+    )
+    joined = F.array_join(marked, "")
+    return F.when(F.size(h) == 0, _empty_strings()).otherwise(F.split(F.substring(joined, 2, 1 << 30), "\n", -1))
 
-    def entry(s, k):
-        line = F.get(h, s - 1)
-        sep = F.instr(line, ": ")
-        key = F.when(sep > 0, line.substr(F.lit(1), sep - 1)).otherwise(line.substr(F.lit(1), F.length(line) - 1))
-        own = F.when(sep > 0, line.substr(sep + 2, F.length(line))).otherwise(F.lit(""))
-        cont_len = F.get(bounds, k + 1) - s - 1
-        cont = F.array_join(F.slice(h, s + 1, F.greatest(cont_len, F.lit(0))), " ")
-        value = F.when(cont_len > 0, F.concat(own, F.lit(" "), cont)).otherwise(own)
-        return F.struct(key.alias("key"), value.alias("value"))
 
-    return F.transform(starts, entry)
+def header_entries(unfolded) -> Column:
+    """(key, value) structs of unfolded header strings, split at the first CR; keys may repeat."""
+    return F.transform(
+        _col(unfolded),
+        lambda e: F.struct(
+            F.substring_index(e, "\r", 1).alias("key"), e.substr(F.instr(e, "\r") + 1, F.length(e)).alias("value")
+        ),
+    )
 
 
 def is_rejected(hlines) -> Column:
@@ -88,11 +106,18 @@ def is_rejected(hlines) -> Column:
 
 
 def header_map(entries) -> Column:
-    """Map of header entries where the last of repeated keys wins."""
+    """Map of header entries where the last of repeated keys wins.
+
+    Messages without repeated keys (nearly all) take the direct path; the others keep an
+    entry only when no later entry has its key.
+    """
     e = _col(entries)
     keys = F.transform(e, lambda x: x["key"])
-    last = F.filter(e, lambda x, i: F.size(keys) - F.array_position(F.reverse(keys), x["key"]) == i)
-    return F.map_from_entries(last)
+    unique = F.size(F.array_distinct(keys)) == F.size(e)
+    last = F.filter(
+        e, lambda x, i: ~F.exists(F.slice(e, i + 2, F.greatest(F.size(e) - i - 1, F.lit(0))), lambda y: y["key"] == x["key"])
+    )
+    return F.when(unique, F.map_from_entries(e)).otherwise(F.map_from_entries(last))
 
 
 def split_recipient_header(value) -> Column:

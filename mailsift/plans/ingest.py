@@ -44,12 +44,11 @@ def parse_messages(decoded: DataFrame) -> DataFrame:
         .withColumn("_hlines", M.header_lines("_trimmed", "_end"))
         .withColumn("rejected", M.is_rejected("_hlines"))
     )
+    entries = staged.withColumn("_entries", M.header_entries(M.unfolded_headers("_hlines")))
     return (
-        staged.withColumn(
-            "headers", F.when(~F.col("rejected"), M.header_map(M.header_entries("_hlines")))
-        )
+        entries.withColumn("headers", F.when(~F.col("rejected"), M.header_map("_entries")))
         .withColumn("body", F.when(~F.col("rejected"), M.body_from_lines("_lines", "_end")))
-        .drop("_lines", "_trimmed", "_end", "_hlines")
+        .drop("_lines", "_trimmed", "_end", "_hlines", "_entries")
     )
 
 
