@@ -495,3 +495,9 @@ TOP_COMPANY_SENDER_COUNT_SQL = """
 SELECT "from", count(*) AS count FROM mail_archive WHERE suffix("from", '@borealpower.example')
 GROUP BY 1 ORDER BY count DESC, "from" LIMIT 1
 """
+
+
+def reply_latency(spark, d):
+    from mailsift.operators import replies
+
+    return replies.reply_latency(_mail(spark, d))
