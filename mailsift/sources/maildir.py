@@ -142,3 +142,43 @@ WHERE rn = 1 AND len(parts) >= 3
 MAILDIR_FILE_COUNT_SQL = """
 SELECT count(DISTINCT path) AS files FROM mail_files WHERE starts_with(path, 'file:/srv/mailroot/maildir/')
 """
+
+
+def list_tree_files(spark, root: str) -> DataFrame:
+    """Every regular file under a mail tree in storage, listed on executors.
+
+    The driver lists only the first level (mailboxes, and any stray files in the root); each
+    mailbox is then walked by a task with ``pyarrow.fs``, so listing work spreads over the
+    cluster. Unlike the ``binaryFile`` scan, this also sees empty files and hidden names.
+    Columns: ``path``, ``length``.
+    """
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+
+    filesystem, base = pafs.FileSystem.from_uri(root)
+    entries = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+    mailboxes = [e.path for e in entries if e.type == pafs.FileType.Directory]
+    stray = [(e.path, e.size) for e in entries if e.type == pafs.FileType.File]
+    scheme = root.split("://", 1)[0] + "://" if "://" in root else ""
+    prefix = root.rstrip("/")
+    base_stripped = base.rstrip("/")
+
+    def as_uri(p):
+        return prefix + p[len(base_stripped):] if p.startswith(base_stripped) else scheme + p
+
+    def walk(batches):
+        fs_local, _ = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            paths, sizes = [], []
+            for box in batch.column(0).to_pylist():
+                for info in fs_local.get_file_info(pafs.FileSelector(box, recursive=True)):
+                    if info.type == pafs.FileType.File:
+                        paths.append(as_uri(info.path))
+                        sizes.append(info.size)
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "length"])
+
+    boxes = spark.createDataFrame([(m,) for m in mailboxes], "mailbox string")
+    boxes = boxes.repartition(max(1, min(len(mailboxes), spark.sparkContext.defaultParallelism * 4)))
+    listed = boxes.mapInArrow(walk, "path string, length long")
+    loose = spark.createDataFrame([(as_uri(p), s) for p, s in stray], "path string, length long")
+    return listed.unionByName(loose)
