@@ -429,7 +429,7 @@ def ingest_filter(spark, d):
 
 
 def ingest_audit(spark, d):
-    return ingest.ingest_audit(_files(spark, d), MAIL_ROOT)
+    return ingest.write_ingest_audit(_files(spark, d), MAIL_ROOT, scratch_path(spark, "ingest-audit"))
 
 
 def mail_table_upsert(spark, d):

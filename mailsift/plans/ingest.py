@@ -179,3 +179,14 @@ def ingest_audit_details(files: DataFrame, root: str) -> DataFrame:
 def ingest_audit(files: DataFrame, root: str) -> DataFrame:
     """Number of paths per audit status; the counts add up to the distinct paths."""
     return ingest_audit_details(files, root).groupBy("status").agg(F.count(F.lit(1)).alias("files"))
+
+
+def write_ingest_audit(files: DataFrame, root: str, output: str, overwrite=False) -> DataFrame:
+    """Write the status of every listed path to ``output`` (the audit log: rejected paths and
+    bad dates can be looked up there) and return the count per status read back from it."""
+    details = ingest_audit_details(files, root)
+    details.write.mode("overwrite" if overwrite else "errorifexists").parquet(output)
+    written = files.sparkSession.read.parquet(output)
+    summary = written.groupBy("status").agg(F.count(F.lit(1)).alias("files"))
+    log.info("ingest audit written to %s", output)
+    return summary
