@@ -474,7 +474,7 @@ def domain_traffic_matrix(spark, d):
     return graph.domain_traffic_matrix(_mail(spark, d))
 
 
-# ---- reference SQL (DuckDB, over the stored tables as views) --------------------------------
+# ---- SQL statements of the results (DuckDB, over the stored tables as views) ----------------
 # Round trips through a sink return the stored rows unchanged.
 
 MAIL_ARCHIVE_ROWS_SQL = "SELECT * FROM mail_archive"

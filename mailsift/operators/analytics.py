@@ -390,7 +390,7 @@ def thread_summary(mail: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, over the stored tables as views) --------------------------------
+# ---- SQL statements of the results (DuckDB, over the stored tables as views) ----------------
 # Each constant states what the query of the same name returns, for checking it.
 
 _YEAR = "CAST(year(epoch_ms(dateUtcEpoch)) AS INTEGER)"

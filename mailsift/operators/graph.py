@@ -129,7 +129,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     return ranks.select(F.col("id").alias("address"), "rank")
 
 
-# ---- reference SQL (DuckDB, over the stored tables as views) --------------------------------
+# ---- SQL statements of the results (DuckDB, over the stored tables as views) ----------------
 
 _CLEAN = (
     "list_distinct(list_filter(list_transform(flatten([coalesce(\"to\", []), coalesce(cc, []), coalesce(bcc, [])]), "

@@ -77,7 +77,7 @@ def defect_counts(defects: DataFrame) -> DataFrame:
     return defects.groupBy("defect").agg(F.count(F.lit(1)).alias("records"))
 
 
-# ---- reference SQL (DuckDB, over the stored tables as views) --------------------------------
+# ---- SQL statements of the results (DuckDB, over the stored tables as views) ----------------
 
 VALIDATE_MAIL_TABLE_SQL = """
 SELECT DISTINCT uuid, defect FROM (

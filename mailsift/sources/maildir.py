@@ -127,7 +127,7 @@ def count_files(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, over the stored listing as the view mail_files) -----------------
+# ---- SQL statements of the results (DuckDB, over the stored listing as the view mail_files) --
 
 MAILDIR_SCAN_SQL = """
 SELECT path, parts[1] AS userName, array_to_string(parts[2:len(parts) - 1], '/') AS folderName,

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB results of the reference SQL."""
+"""Helpers to compare Spark results with DuckDB results of the SQL statements kept beside each query."""
 
 import datetime
 import decimal

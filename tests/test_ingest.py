@@ -14,7 +14,7 @@ from mailsift.functions.messages import split_recipient_header
 from mailsift.plans import ingest
 from mailsift.schema import RAW_FILE_SCHEMA
 from mailsift.sources import maildir
-from reference_parser import parse, record
+from rules_parser import parse, record
 
 ROOT = "file:/srv/mailroot/maildir"
 
