@@ -26,12 +26,13 @@ def _sized(df: DataFrame, num_files):
 
 
 def write_parquet(df: DataFrame, path: str, overwrite=False, num_files=None) -> None:
-    """Snappy Parquet; ``num_files`` compacts the output into that many files."""
+    """Snappy Parquet; ``num_files`` writes exactly that many evenly sized files (at most, if
+    some would be empty), however many rows each holds."""
     (
         _sized(df, num_files)
         .write.mode(_mode(overwrite))
         .option("compression", "snappy")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", 0 if num_files else MAX_RECORDS_PER_FILE)
         .parquet(path)
     )
 
