@@ -5,7 +5,7 @@ from mailsift.schema import RAW_FILE_SCHEMA
 
 def mail_tree_stream(spark, root, max_files_per_trigger=None):
     """Files arriving under a mail tree, oldest first, as they are written to storage."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(RAW_FILE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(root.rstrip("/") + "/*/*").select(*[f.name for f in RAW_FILE_SCHEMA.fields])
