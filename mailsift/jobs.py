@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from mailsift.operators import analytics, approx, graph, quality, roles, text
+from mailsift.operators import analytics, approx, graph, roles, text
 from mailsift.plans import ingest, maintenance, tables
 from mailsift.plans import roles as role_plans
 from mailsift.session import scratch_path, table_path

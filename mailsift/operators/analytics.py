@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions import addresses as A
 from mailsift.functions import dates as D
-from mailsift.schema import DEFAULT_FROM, FOLDER_NAME, PLAUSIBLE_DATE_CUTOFF_MS, USER_NAME
+from mailsift.schema import FOLDER_NAME, PLAUSIBLE_DATE_CUTOFF_MS, USER_NAME
 
 
 def mailbox() -> Column:

@@ -5,7 +5,6 @@ old and new part files by accident.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mailsift.functions.addresses import ends_with_domain
 from mailsift.functions.dates import year_key

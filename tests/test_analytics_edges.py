@@ -4,7 +4,6 @@ keys differing only by case, odd years, ties and bad arguments."""
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from mailsift.operators import analytics as A
 from mailsift.operators import quality, text
