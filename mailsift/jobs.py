@@ -242,7 +242,8 @@ def mail_per_role(spark, d):
 
 def sender_role_lookup(spark, d):
     mail, r = _mail(spark, d), _roles(spark, d)
-    return roles.sender_role_lookup(mail, r, roles.most_frequent_role_sender_prefix(mail, r, 6))
+    top = roles.most_frequent_role_sender_prefix(mail, r, 6).first()
+    return roles.sender_role_lookup(mail, r, top["prefix"] if top else "")
 
 
 def prepare_roles(spark, d):

@@ -41,17 +41,13 @@ def mail_per_role(mail: DataFrame, roles: DataFrame) -> DataFrame:
     )
 
 
-def sender_role_lookup(mail: DataFrame, roles: DataFrame, prefix) -> DataFrame:
-    """Sender, Position and Location of every joined row whose sender starts with the prefix.
+def sender_role_lookup(mail: DataFrame, roles: DataFrame, prefix: str) -> DataFrame:
+    """Sender, Position and Location of every joined row whose sender starts with the prefix
+    (case-sensitive); one row per joined row, so a sender matched twice gives two rows.
 
-    ``prefix`` is a string or a one-row DataFrame holding it (computed by Spark)."""
-    joined = mail_with_roles(mail.select("from"), roles)
-    if isinstance(prefix, DataFrame):
-        p = prefix.select(F.col(prefix.columns[0]).alias("_prefix"))
-        joined = joined.join(F.broadcast(p), F.col("from").startswith(F.col("_prefix")), "left_semi")
-    else:
-        joined = joined.where(F.col("from").startswith(prefix))
-    return joined.select("from", "Position", "Location")
+    The prefix test is applied to the mail before the join and reaches the Parquet scan."""
+    senders = mail.select("from").where(F.col("from").startswith(prefix))
+    return mail_with_roles(senders, roles).select("from", "Position", "Location")
 
 
 def most_frequent_role_sender_prefix(mail: DataFrame, roles: DataFrame, length: int = 6) -> DataFrame:
