@@ -502,3 +502,15 @@ def reply_latency(spark, d):
     from mailsift.operators import replies
 
     return replies.reply_latency(_mail(spark, d))
+
+
+def body_topic_clusters(spark, d):
+    from mailsift.operators import learning
+
+    return learning.body_topics(_mail(spark, d))
+
+
+def sent_folder_classifier(spark, d):
+    from mailsift.operators import learning
+
+    return learning.sent_folder_classifier(_mail(spark, d))
