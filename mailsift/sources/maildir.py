@@ -182,3 +182,9 @@ def list_tree_files(spark, root: str) -> DataFrame:
     listed = boxes.mapInArrow(walk, "path string, length long")
     loose = spark.createDataFrame([(as_uri(p), s) for p, s in stray], "path string, length long")
     return listed.unionByName(loose)
+
+MAILDIR_SCAN_USERS_SQL = f"""
+WITH files AS ({MAILDIR_SCAN_SQL}),
+top AS (SELECT userName FROM files GROUP BY 1 ORDER BY count(*) DESC, userName LIMIT 3)
+SELECT * FROM files WHERE userName IN (SELECT userName FROM top UNION ALL SELECT 'no-such-mailbox')
+"""
