@@ -66,12 +66,13 @@ def write_json_lines(df: DataFrame, path: str, single_file=False, overwrite=Fals
 def write_year_partitioned(df: DataFrame, path: str, overwrite=False) -> None:
     """Parquet under ``year=YYYY`` folders, the four-digit UTC year of ``dateUtcEpoch``.
 
-    Range partitioning on (year, date) spreads a busy year over several tasks and gives each
-    task a contiguous slice, so every task writes to one or two year folders.
+    Range partitioning on (year, date, uuid) spreads a busy year, even a single busy date such
+    as the 0 default, over several tasks and gives each task a contiguous slice, so every task
+    writes to one or two year folders.
     """
     keyed = df.withColumn("year", year_key("dateUtcEpoch"))
     (
-        keyed.repartitionByRange("year", "dateUtcEpoch")
+        keyed.repartitionByRange("year", "dateUtcEpoch", "uuid")
         .write.mode(_mode(overwrite))
         .option("compression", "snappy")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
