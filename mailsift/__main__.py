@@ -41,13 +41,16 @@ def main(argv=None):
     if args.command == "ingest":
         users = [u for u in args.users.split(",") if u]
         files = maildir.read_mail_tree(spark, args.mail_dir, users or None)
+        root = maildir.qualified_root(spark, args.mail_dir)
         run = ingest.etl_maildir_to_avro if args.format == "avro" else ingest.etl_maildir_to_parquet
-        report = run(files, args.mail_dir, args.output, users=users or None, overwrite=args.overwrite, num_files=args.files)
+        report = run(files, root, args.output, users=users or None, overwrite=args.overwrite, num_files=args.files)
         print(json.dumps(report))
     elif args.command == "audit":
-        files = maildir.read_mail_tree(spark, args.mail_dir)
-        for row in ingest.write_ingest_audit(files, args.mail_dir, args.output).collect():
-            print(f"{row['status']}\t{row['files']}")
+        details = ingest.ingest_audit_tree(spark, args.mail_dir)
+        details.write.mode("errorifexists").parquet(args.output)
+        written = spark.read.parquet(args.output).groupBy("status").count()
+        for row in written.collect():
+            print(f"{row['status']}\t{row['count']}")
     else:
         for row in analytics.top_senders_from_paths(spark, args.paths, args.n).collect():
             print(f"{row['from']}\t{row['count']}")

@@ -190,3 +190,16 @@ def write_ingest_audit(files: DataFrame, root: str, output: str, overwrite=False
     summary = written.groupBy("status").agg(F.count(F.lit(1)).alias("files"))
     log.info("ingest audit written to %s", output)
     return summary
+
+
+def ingest_audit_tree(spark, root: str) -> DataFrame:
+    """Audit of a mail tree in storage: every file listed independently on executors, with
+    the status of its parse, or ``skipped`` when the file scan did not read it (Spark's file
+    scan leaves out empty files and names starting with ``_`` or ``.`` below the top level).
+    """
+    qualified = maildir.qualified_root(spark, root)
+    listed = maildir.list_tree_files(spark, root).select("path")
+    read = ingest_audit_details(maildir.read_mail_tree(spark, root), qualified)
+    parts = maildir.relative_parts(qualified)
+    status = F.coalesce(F.col("status"), F.when(F.size(parts) < 3, F.lit("ignored")).otherwise(F.lit("skipped")))
+    return listed.join(read, "path", "left").select("path", status.alias("status"))

@@ -49,6 +49,14 @@ def _mailbox_filter(root, users):
     return cond
 
 
+def qualified_root(spark, root: str) -> str:
+    """The root as Spark's file scans write it in ``path`` (for example ``file:/data/mail``)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
 def read_mail_tree(spark, root: str, users=None) -> DataFrame:
     """List and read a mail tree from storage as a binary file listing.
 
@@ -159,12 +167,11 @@ def list_tree_files(spark, root: str) -> DataFrame:
     entries = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
     mailboxes = [e.path for e in entries if e.type == pafs.FileType.Directory]
     stray = [(e.path, e.size) for e in entries if e.type == pafs.FileType.File]
-    scheme = root.split("://", 1)[0] + "://" if "://" in root else ""
-    prefix = root.rstrip("/")
+    prefix = qualified_root(spark, root)
     base_stripped = base.rstrip("/")
 
     def as_uri(p):
-        return prefix + p[len(base_stripped):] if p.startswith(base_stripped) else scheme + p
+        return prefix + p[len(base_stripped):]
 
     def walk(batches):
         fs_local, _ = pafs.FileSystem.from_uri(root)

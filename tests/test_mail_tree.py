@@ -47,6 +47,17 @@ def test_read_and_ingest_tree(spark, tmp_path):
     assert set(r["path"].split("/maildir/", 1)[1] for r in listed.collect()) == set(files)
 
 
+def test_tree_audit_accounts_for_every_file(spark, tmp_path):
+    base = str(tmp_path / "maildir")
+    files = make_tree(base)
+    audit = {r["path"].split("/maildir/", 1)[1]: r["status"] for r in ingest.ingest_audit_tree(spark, "file://" + base).collect()}
+    assert set(audit) == set(files)
+    assert audit["alpha-a/stray"] == "ignored"
+    assert audit["beta-b/inbox/4."] == "rejected"
+    assert audit["alpha-a/inbox/1."] == "ok" and audit["alpha-a/_sent/2."] == "bad_date"
+    assert audit["beta-b/inbox/_6"] == "skipped"
+
+
 def test_root_must_be_a_clean_directory(spark, tmp_path):
     with pytest.raises(ValueError):
         maildir.read_mail_tree(spark, "file://" + str(tmp_path / "missing"))
