@@ -155,10 +155,11 @@ SELECT count(DISTINCT path) AS files FROM mail_files WHERE starts_with(path, 'fi
 def list_tree_files(spark, root: str) -> DataFrame:
     """Every regular file under a mail tree in storage, listed on executors.
 
-    The driver lists only the first level (mailboxes, and any stray files in the root); each
-    mailbox is then walked by a task with ``pyarrow.fs``, so listing work spreads over the
-    cluster. Unlike the ``binaryFile`` scan, this also sees empty files and hidden names.
-    Columns: ``path``, ``length``.
+    The driver lists only the first level (mailboxes, and any stray files in the root).
+    Executors then list each mailbox's own entries, and the folders found there are spread
+    over tasks again and walked recursively, so one very large mailbox does not become one
+    long task. Unlike the ``binaryFile`` scan, this also sees empty files and hidden names.
+    Columns: ``path`` (written as the file scan writes it), ``length``.
     """
     import pyarrow as pa
     from pyarrow import fs as pafs
@@ -169,27 +170,41 @@ def list_tree_files(spark, root: str) -> DataFrame:
     stray = [(e.path, e.size) for e in entries if e.type == pafs.FileType.File]
     prefix = qualified_root(spark, root)
     base_stripped = base.rstrip("/")
+    schema = "path string, length long, is_dir boolean"
 
     def as_uri(p):
         return prefix + p[len(base_stripped):]
 
-    def walk(batches):
-        fs_local, _ = pafs.FileSystem.from_uri(root)
-        for batch in batches:
-            paths, sizes = [], []
-            for box in batch.column(0).to_pylist():
-                for info in fs_local.get_file_info(pafs.FileSelector(box, recursive=True)):
-                    if info.type == pafs.FileType.File:
-                        paths.append(as_uri(info.path))
-                        sizes.append(info.size)
-            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "length"])
-
-    boxes = spark.createDataFrame([(m,) for m in mailboxes], "mailbox string")
-    boxes = boxes.repartition(max(1, min(len(mailboxes), spark.sparkContext.defaultParallelism * 4)))
-    listed = boxes.mapInArrow(walk, "path string, length long")
+    def lister(recursive):
+        def run(batches):
+            fs_local, _ = pafs.FileSystem.from_uri(root)
+            for batch in batches:
+                paths, sizes, dirs = [], [], []
+                for d in batch.column(0).to_pylist():
+                    for info in fs_local.get_file_info(pafs.FileSelector(d, recursive=recursive)):
+                        if info.type in (pafs.FileType.File, pafs.FileType.Directory):
+                            paths.append(info.path)
+                            sizes.append(info.size if info.type == pafs.FileType.File else None)
+                            dirs.append(info.type == pafs.FileType.Directory)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(paths, pa.string()), pa.array(sizes, pa.int64()), pa.array(dirs, pa.bool_())],
+                    ["path", "length", "is_dir"],
+                )
+
+        return run
+
+    width = max(1, spark.sparkContext.defaultParallelism * 4)
+    boxes = spark.createDataFrame([(m,) for m in mailboxes], "dir string").repartition(max(1, min(len(mailboxes), width)))
+    first = boxes.mapInArrow(lister(False), schema)
+    folders = first.where("is_dir").select(F.col("path").alias("dir")).repartition(width)
+    deeper = folders.mapInArrow(lister(True), schema)
+    files = first.unionByName(deeper).where(~F.col("is_dir"))
+    as_uri_col = F.concat(F.lit(prefix), F.substring(F.col("path"), len(base_stripped) + 1, 1 << 30))
+    listed = files.select(as_uri_col.alias("path"), "length")
     loose = spark.createDataFrame([(as_uri(p), s) for p, s in stray], "path string, length long")
     return listed.unionByName(loose)
 
+
 MAILDIR_SCAN_USERS_SQL = f"""
 WITH files AS ({MAILDIR_SCAN_SQL}),
 top AS (SELECT userName FROM files GROUP BY 1 ORDER BY count(*) DESC, userName LIMIT 3)
