@@ -29,7 +29,6 @@ TOP_N = 10
 TOP_TERMS_N = 20
 STATS_YEAR = 2000
 SCAN_YEAR = 2001
-COMPACT_FILES = 4
 # Files with a modification time before this instant form the initial table of an upsert.
 UPSERT_SPLIT = datetime(2001, 7, 1, tzinfo=timezone.utc)
 
@@ -288,7 +287,7 @@ def json_scan(spark, d):
 
 def json_sink(spark, d):
     out = scratch_path(spark, "mail-json")
-    mail_sinks.write_json_lines(_mail(spark, d), out, single_file=True)
+    mail_sinks.write_json_lines(_mail(spark, d), out)
     return mail_sources.read_json_files(spark, out)
 
 
@@ -322,7 +321,9 @@ def sender_partition_scan(spark, d):
 def compact_mail_table(spark, d):
     root = scratch_path(spark, "mail-table")
     tables.adopt(spark, root, table_path(d, "mail_archive"))
-    maintenance.compact_table(spark, root, COMPACT_FILES)
+    # The file count follows the stored size (512 MB a file): one file for these tables,
+    # and never a handful of tasks writing a very large table.
+    maintenance.compact_table(spark, root)
     return tables.read_current(spark, root)
 
 

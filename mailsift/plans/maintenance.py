@@ -23,8 +23,26 @@ def _count():
     return F.count(F.lit(1))
 
 
-def compact_table(spark, table_root, num_files: int) -> str:
-    """Rewrite the current version into ``num_files`` evenly sized Snappy Parquet files."""
+# Size aimed at by compaction when no file count is given.
+COMPACT_FILE_BYTES = 512 * 1024 * 1024
+
+
+def stored_bytes(spark, location) -> int:
+    """Total size of the files under a location, from storage metadata alone."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def compact_table(spark, table_root, num_files: int = None, file_bytes: int = COMPACT_FILE_BYTES) -> str:
+    """Rewrite the current version into evenly sized Snappy Parquet files.
+
+    ``num_files`` fixes the count; by default it follows the stored size, one file per
+    ``file_bytes``, so the rewrite spreads over as many tasks as the table needs.
+    """
+    if num_files is None:
+        num_files = max(1, -(-stored_bytes(spark, tables.current_version(spark, table_root)) // file_bytes))
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
     current = tables.read_current(spark, table_root)

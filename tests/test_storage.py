@@ -205,3 +205,13 @@ def test_etl_guards_and_report(spark, tables, tmp_path):
     cond = F.col("from").endswith("@borealpower.example")
     ingest.etl_maildir_to_parquet(files, ROOT, filt, condition=cond)
     assert bag(spark.read.parquet(filt)) == bag(spark.read.parquet(out).where(cond))
+
+
+def test_compaction_follows_stored_size(spark, tables, tmp_path):
+    folder = tables("odd")
+    root = str(tmp_path / "t")
+    versioned.adopt(spark, root, os.path.join(folder, "mail_archive.parquet"))
+    location = maintenance.compact_table(spark, root, file_bytes=64 * 1024)
+    size = maintenance.stored_bytes(spark, os.path.join(folder, "mail_archive.parquet"))
+    assert len(data_files(location, ".parquet")) == max(1, -(-size // (64 * 1024)))
+    assert bag(versioned.read_current(spark, root)) == bag(mail(spark, folder))
