@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 LINE_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 
 
-
 def _empty_strings():
     return F.array().cast("array<string>")
 

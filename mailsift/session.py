@@ -33,14 +33,17 @@ def build_session(app_name="mailsift", master=None, shuffle_partitions=None, ext
 def checkpoint_root(spark):
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run), a fresh local folder is made and set, so that
-    ``DataFrame.checkpoint`` and the jobs' scratch output have somewhere to go.
+    A local session without one gets a fresh local folder, so ``DataFrame.checkpoint`` and the
+    jobs' scratch output have somewhere to go; a cluster session must name a shared folder,
+    since a folder on one machine is not visible to executors elsewhere.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
             current = tempfile.mkdtemp(prefix="mailsift-checkpoints-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
