@@ -98,10 +98,15 @@ def header_entries(unfolded) -> Column:
     )
 
 
-def is_rejected(hlines) -> Column:
-    """A message is rejected when its first header line continues a header that does not exist."""
-    h = _col(hlines)
-    return (F.size(h) > 0) & ~F.coalesce(_starts_header(F.get(h, 0)), F.lit(False))
+def is_rejected(text) -> Column:
+    """A message is rejected when its first header line continues a header that does not exist.
+
+    That is decided by the first line alone: when it is blank the headers are empty, and
+    otherwise it is the first header line. Reading one line keeps the test cheap, which
+    matters because Spark moves filters on it below the parse and evaluates it there again.
+    """
+    first = F.btrim(F.regexp_extract(_col(text), r"^[^\r\n]*", 0), F.lit(LINE_TRIM_CHARS))
+    return (first != F.lit("")) & ~_starts_header(first)
 
 
 def header_map(entries) -> Column:

@@ -42,7 +42,7 @@ def parse_messages(decoded: DataFrame) -> DataFrame:
         .withColumn("_trimmed", M.trim_lines("_lines"))
         .withColumn("_end", M.header_end("_trimmed"))
         .withColumn("_hlines", M.header_lines("_trimmed", "_end"))
-        .withColumn("rejected", M.is_rejected("_hlines"))
+        .withColumn("rejected", M.is_rejected("text"))
     )
     entries = staged.withColumn("_entries", M.header_entries(M.unfolded_headers("_hlines")))
     return (
