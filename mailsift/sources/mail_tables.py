@@ -1,5 +1,7 @@
 """Reading stored mail tables: Parquet, Avro, JSON lines and the partitioned layouts."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,11 +91,18 @@ def parse_json_lines(lines: DataFrame, column="value") -> DataFrame:
         & F.col("_rec").isNotNull()
         & F.col(f"_rec.{CORRUPT_COLUMN}").isNull()
     )
-    return parsed.select(
+    checked = parsed.select(
         "line",
         good.alias("good"),
         *[F.when(good, F.col(f"_rec.{c}")).alias(c) for c in MAIL_COLUMNS],
     )
+    # Counting good and bad lines as they are parsed also keeps later filters on ``good``
+    # above the parse, so each line is parsed once.
+    return checked.observe(
+        f"json_lines_{uuid.uuid4().hex[:8]}",
+        F.count_if("good").alias("good_lines"),
+        F.count_if(~F.col("good")).alias("bad_lines"),
+    )
 
 
 def read_json_lines(lines: DataFrame, column="value") -> DataFrame:
