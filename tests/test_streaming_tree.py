@@ -30,3 +30,19 @@ def test_tree_stream_ingest(spark, tmp_path):
     assert sorted(r["subject"] for r in rows) == ["one", "three", "two"]
     counts = stream_jobs.ingest_counts(spark, out).first()
     assert (counts["records"], counts["rejected"]) == (3, 1)
+
+
+def test_batch_output_is_written_once(spark, tmp_path):
+    from mailsift.streaming import batches
+
+    out = str(tmp_path / "counts")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "user string, files long")
+    again = spark.createDataFrame([("a", 5)], "user string, files long")
+    later = spark.createDataFrame([("a", 3)], "user string, files long")
+    batches.write_batch(first, out, 0)
+    batches.write_batch(again, out, 0)
+    batches.write_batch(later, out, 1)
+    rows = batches.read_batches(spark, out, "user string, files long")
+    assert sorted((r.user, r.files, r.batch) for r in rows.collect()) == [("a", 1, 0), ("a", 3, 1), ("b", 2, 0)]
+    latest = {r.user: r.files for r in batches.latest_per_key(rows, ["user"]).collect()}
+    assert latest == {"a": 3, "b": 2}
