@@ -11,7 +11,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from mailsift.operators import analytics, approx, graph, roles, text
+from mailsift.functions.dates import parse_date_header
+from mailsift.functions.messages import split_recipient_header
+from mailsift.operators import analytics, approx, graph, learning, replies, roles, text
 from mailsift.plans import ingest, maintenance, tables
 from mailsift.plans import roles as role_plans
 from mailsift.session import scratch_path, table_path
@@ -390,14 +392,11 @@ def extract_bodies(spark, d):
 
 
 def normalize_dates(spark, d):
-    from mailsift.functions.dates import parse_date_header
-
     return _parsed(spark, d).where(~F.col("rejected")).select("path", parse_date_header(ingest.header("Date")).alias("dateUtcEpoch"))
 
 
 def split_recipients(spark, d):
-    from mailsift.functions.messages import split_recipient_header as split
-
+    split = split_recipient_header
     return _parsed(spark, d).where(~F.col("rejected")).select(
         "path", split(ingest.header("To")).alias("to"), split(ingest.header("Cc")).alias("cc"), split(ingest.header("Bcc")).alias("bcc")
     )
@@ -500,18 +499,12 @@ GROUP BY 1 ORDER BY count DESC, "from" LIMIT 1
 
 
 def reply_latency(spark, d):
-    from mailsift.operators import replies
-
     return replies.reply_latency(_mail(spark, d))
 
 
 def body_topic_clusters(spark, d):
-    from mailsift.operators import learning
-
     return learning.body_topics(_mail(spark, d))
 
 
 def sent_folder_classifier(spark, d):
-    from mailsift.operators import learning
-
     return learning.sent_folder_classifier(_mail(spark, d))
