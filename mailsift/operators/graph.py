@@ -4,11 +4,13 @@ Both iterative algorithms are DataFrame loops that cut lineage with ``checkpoint
 session's checkpoint folder, so a lost executor recomputes at most one round.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions import addresses as A
-from mailsift.session import checkpoint_root
+from mailsift.session import checkpoint_root, scratch_path
 
 
 def communication_edges(mail: DataFrame) -> DataFrame:
@@ -91,12 +93,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     stops when no rank changes by more than ``tol / N`` in a round; the remaining error is
     then a few times that, far inside one part in a million of the smallest rank.
     Per round, the only values that reach the driver are two sums.
+
+    The links are written once as a table bucketed by source under the checkpoint folder, so
+    every round joins the ranks to them without moving the edge list again; only the
+    per-node ranks and contributions are shuffled.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = edges.select(F.col("sender").alias("src"), F.col("recipient").alias("dst"), F.col("messages").cast("double").alias("w"))
     out = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")).checkpoint()
+    shares = w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+    links_table = f"mailsift_pagerank_links_{uuid.uuid4().hex[:12]}"
+    shares.write.bucketBy(parts, "src").option("path", scratch_path(spark, "pagerank-links")).saveAsTable(links_table)
+    try:
+        return _power_iteration(spark, w, out, spark.table(links_table), damping, tol, max_rounds)
+    finally:
+        # Only the catalog entry is dropped; the files of an external table stay.
+        spark.sql(f"DROP TABLE IF EXISTS {links_table}")
+
+
+def _power_iteration(spark, w, out, links, damping, tol, max_rounds):
+    """Rounds of rank propagation over ``links`` (src, dst, share), each checkpointed."""
     ids = w.select(F.col("src").alias("id")).union(w.select(F.col("dst").alias("id"))).distinct()
     nodes = ids.join(out.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left").checkpoint()
     n = nodes.count()

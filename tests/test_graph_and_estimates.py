@@ -77,6 +77,7 @@ def test_pagerank(spark, tables):
             break
         rank = new
     got = {r["address"]: r["rank"] for r in graph.pagerank(edges).collect()}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("mailsift_pagerank_links_")]
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for x in nodes:
