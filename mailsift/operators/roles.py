@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.addresses import local_part
 from mailsift.schema import ROLE_COLUMNS
+from mailsift.sources.roles import ROLES_CSV_SCAN_SQL
 
 # Largest roles table (rows) that is broadcast to every task.
 BROADCAST_ROLES_MAX_ROWS = 1_000_000
@@ -57,3 +58,26 @@ def most_frequent_role_sender_prefix(mail: DataFrame, roles: DataFrame, length:
     counts = mail.groupBy("from").agg(F.count(F.lit(1)).alias("n")).join(joined, "from", "left_semi")
     top = counts.orderBy(F.col("n").desc(), F.col("from").asc()).limit(1)
     return top.select(F.substring("from", 1, length).alias("prefix"))
+
+
+# ---- SQL statements of the results (DuckDB, over the stored tables as views) ----------------
+
+MAIL_WITH_ROLES_SQL = f"""
+WITH roles AS ({ROLES_CSV_SCAN_SQL})
+SELECT m.*, split_part(m."from", '@', 1) AS fromEmailPrefix, r.emailPrefix, r.Name, r.Position, r.Location
+FROM mail_archive m JOIN roles r ON split_part(m."from", '@', 1) = r.emailPrefix
+"""
+
+MAIL_PER_ROLE_SQL = f"""
+SELECT Position, Location, count(*) AS count FROM ({MAIL_WITH_ROLES_SQL})
+GROUP BY 1, 2 ORDER BY count DESC, Position ASC NULLS FIRST, Location ASC NULLS FIRST
+"""
+
+SENDER_ROLE_LOOKUP_SQL = f"""
+WITH joined AS ({MAIL_WITH_ROLES_SQL}),
+top AS (
+  SELECT substr(m."from", 1, 6) AS prefix FROM mail_archive m
+  WHERE m."from" IN (SELECT "from" FROM joined)
+  GROUP BY m."from" ORDER BY count(*) DESC, m."from" LIMIT 1)
+SELECT "from", Position, Location FROM joined WHERE starts_with("from", (SELECT prefix FROM top))
+"""
