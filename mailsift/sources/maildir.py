@@ -96,23 +96,21 @@ def latest_versions(files: DataFrame) -> DataFrame:
     return files.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
-def message_files(files: DataFrame, root: str, users=None, check_root=True) -> DataFrame:
-    """Message files of a listing: paths at least three parts below the root, in their latest
-    version, with ``userName``, ``folderName`` (middle parts joined by ``/``) and ``fileName``.
+def locate_message_files(files: DataFrame, root: str, users=None) -> DataFrame:
+    """Listing rows at least three parts below the root, with ``userName``, ``folderName``
+    (middle parts joined by ``/``) and ``fileName``; every listed version is kept.
 
     Files lying directly in a mailbox give no row; no file is skipped for its name or size.
     ``users`` limits the rows to those mailboxes (an empty list or None means all); the
     mailbox test is a path prefix, so it reaches the scan as a pushed filter.
     """
-    if check_root:
-        check_mail_root(files, root)
     prefix = _prefix(root)
     scoped = files.where(F.col("path").startswith(prefix))
     if users:
         scoped = scoped.where(_mailbox_filter(root, users))
     parts = relative_parts(root)
     n = F.size(parts)
-    located = scoped.where(n >= 3).select(
+    return scoped.where(n >= 3).select(
         "path",
         "modificationTime",
         "length",
@@ -121,7 +119,13 @@ def message_files(files: DataFrame, root: str, users=None, check_root=True) -> D
         F.array_join(F.slice(parts, 2, n - 2), "/").alias("folderName"),
         F.get(parts, n - 1).alias("fileName"),
     )
-    return latest_versions(located).select(
+
+
+def message_files(files: DataFrame, root: str, users=None, check_root=True) -> DataFrame:
+    """Message files of a listing (see :func:`locate_message_files`) in their latest version."""
+    if check_root:
+        check_mail_root(files, root)
+    return latest_versions(locate_message_files(files, root, users)).select(
         "path", "userName", "folderName", "fileName", "length", "content", "modificationTime"
     )
 

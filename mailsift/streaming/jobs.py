@@ -13,8 +13,6 @@ Per-path state lives in the state store, partitioned by path across tasks; use t
 provider (``spark.sql.streaming.stateStore.providerClass``) when it outgrows memory.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,26 +22,8 @@ from mailsift.schema import DEFAULT_FROM, MAIL_COLUMNS
 from mailsift.sources import maildir
 from mailsift.streaming import batches
 
-log = logging.getLogger(__name__)
-
-
-def _located(files: DataFrame, root: str) -> DataFrame:
-    """Files at least three parts below the root, with mailbox, folder and file name."""
-    prefix = root.rstrip("/") + "/"
-    parts = maildir.relative_parts(root)
-    n = F.size(parts)
-    return files.where(F.col("path").startswith(prefix) & (n >= 3)).select(
-        "path",
-        "modificationTime",
-        "content",
-        F.get(parts, 0).alias("userName"),
-        F.array_join(F.slice(parts, 2, n - 2), "/").alias("folderName"),
-        F.get(parts, n - 1).alias("fileName"),
-    )
-
-
 def _parsed(files: DataFrame, root: str) -> DataFrame:
-    return ingest.parse_messages(ingest.decode_messages(_located(files, root)))
+    return ingest.parse_messages(ingest.decode_messages(maildir.locate_message_files(files, root)))
 
 
 def _start(writer, checkpoint, available_now):
@@ -93,7 +73,8 @@ def ingest_counts(spark, log_path) -> DataFrame:
 
 def start_mailbox_file_counts(stream: DataFrame, root: str, out: str, checkpoint: str, available_now=True):
     """Running distinct-path counts per mailbox; each batch publishes the changed counts."""
-    firsts = _located(stream, root).select("path", F.col("userName").alias("user")).dropDuplicates(["path"])
+    located = maildir.locate_message_files(stream, root)
+    firsts = located.select("path", F.col("userName").alias("user")).dropDuplicates(["path"])
     counts = firsts.groupBy("user").agg(F.count(F.lit(1)).alias("files"))
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: batches.write_batch(df, out, i))
     return _start(writer, checkpoint, available_now)
