@@ -22,6 +22,7 @@ from mailsift.schema import DEFAULT_FROM, MAIL_COLUMNS
 from mailsift.sources import maildir
 from mailsift.streaming import batches
 
+
 def _parsed(files: DataFrame, root: str) -> DataFrame:
     return ingest.parse_messages(ingest.decode_messages(maildir.locate_message_files(files, root)))
 
