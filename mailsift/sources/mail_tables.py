@@ -66,15 +66,24 @@ CORRUPT_COLUMN = "_corrupt_record"
 _LINE_PADDING = " \t\n\x0b\x0c\r"
 
 
+# Top-level fields that must be JSON strings; they are parsed as variants so their JSON type
+# can be checked without parsing the line a second time.
+_JSON_STRING_FIELDS = ("uuid", "from", "subject", "body")
+
+
 def parse_json_lines(lines: DataFrame, column="value") -> DataFrame:
     """Parse JSON-lines mail exports with the fixed mail schema, never an inferred one.
 
     Returns every non-blank line with ``line`` (its trimmed text), ``good`` and the mail
     columns (NULL for bad lines). A line is good when it is one JSON object whose present
-    fields have the schema's JSON types: ``dateUtcEpoch`` a number, attachment ``data`` a
-    base64 string. Keys are case-sensitive, so ``RE`` and ``re`` both stay in the map.
+    fields have the schema's JSON types: strings for the text fields, a number for
+    ``dateUtcEpoch``, a base64 string for attachment ``data``. Keys are case-sensitive, so
+    ``RE`` and ``re`` both stay in the map.
     """
-    schema = T.StructType(MAIL_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+    fields = [
+        T.StructField(f.name, T.VariantType(), True) if f.name in _JSON_STRING_FIELDS else f for f in MAIL_SCHEMA.fields
+    ]
+    schema = T.StructType(fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     trimmed = F.btrim(F.col(column), F.lit(_LINE_PADDING))
     parsed = (
         lines.select(trimmed.alias("line"))
@@ -86,16 +95,17 @@ def parse_json_lines(lines: DataFrame, column="value") -> DataFrame:
             ).alias("_rec"),
         )
     )
-    good = (
-        F.col("line").startswith("{")
-        & F.col("_rec").isNotNull()
-        & F.col(f"_rec.{CORRUPT_COLUMN}").isNull()
-    )
-    checked = parsed.select(
-        "line",
-        good.alias("good"),
-        *[F.when(good, F.col(f"_rec.{c}")).alias(c) for c in MAIL_COLUMNS],
-    )
+    good = F.col("line").startswith("{") & F.col("_rec").isNotNull() & F.col(f"_rec.{CORRUPT_COLUMN}").isNull()
+    for name in _JSON_STRING_FIELDS:
+        v = F.col(f"_rec.`{name}`")
+        good = good & (v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID"))
+
+    def value(name):
+        if name in _JSON_STRING_FIELDS:
+            return F.try_variant_get(F.col(f"_rec.`{name}`"), "$", "string")
+        return F.col(f"_rec.`{name}`")
+
+    checked = parsed.select("line", good.alias("good"), *[F.when(good, value(c)).alias(c) for c in MAIL_COLUMNS])
     # Counting good and bad lines as they are parsed also keeps later filters on ``good``
     # above the parse, so each line is parsed once.
     return checked.observe(

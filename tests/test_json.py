@@ -123,3 +123,12 @@ def test_json_to_parquet_quarantines(spark, tables, tmp_path):
     report = maintenance.json_exports_to_parquet(lines, out, bad)
     assert report["good"] == spark.read.parquet(out).count() == src.read_json_lines(lines).count()
     assert report["bad"] == spark.read.parquet(bad).count() == src.bad_json_lines(lines).count()
+
+
+def test_text_fields_must_be_json_strings(spark):
+    # Made-up export lines for the test.
+    lines = ['{"uuid":"a","subject":123}', '{"uuid":"b","body":["x"]}', '{"uuid":"c","from":null,"subject":"ok"}']
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {r["uuid"]: r for r in src.read_json_lines(df).collect()}
+    assert set(got) == {"c"} and got["c"]["from"] is None and got["c"]["subject"] == "ok"
+    assert src.bad_json_lines(df).count() == 2
