@@ -66,9 +66,10 @@ CORRUPT_COLUMN = "_corrupt_record"
 _LINE_PADDING = " \t\n\x0b\x0c\r"
 
 
-# Top-level fields that must be JSON strings; they are parsed as variants so their JSON type
-# can be checked without parsing the line a second time.
+# Fields that must be JSON strings, or arrays of strings; they are parsed as variants so
+# their JSON types can be checked without parsing the line a second time.
 _JSON_STRING_FIELDS = ("uuid", "from", "subject", "body")
+_JSON_STRING_LIST_FIELDS = ("to", "cc", "bcc")
 
 
 def parse_json_lines(lines: DataFrame, column="value") -> DataFrame:
@@ -80,9 +81,8 @@ def parse_json_lines(lines: DataFrame, column="value") -> DataFrame:
     ``dateUtcEpoch``, a base64 string for attachment ``data``. Keys are case-sensitive, so
     ``RE`` and ``re`` both stay in the map.
     """
-    fields = [
-        T.StructField(f.name, T.VariantType(), True) if f.name in _JSON_STRING_FIELDS else f for f in MAIL_SCHEMA.fields
-    ]
+    as_variant = _JSON_STRING_FIELDS + _JSON_STRING_LIST_FIELDS
+    fields = [T.StructField(f.name, T.VariantType(), True) if f.name in as_variant else f for f in MAIL_SCHEMA.fields]
     schema = T.StructType(fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     trimmed = F.btrim(F.col(column), F.lit(_LINE_PADDING))
     parsed = (
@@ -99,10 +99,15 @@ def parse_json_lines(lines: DataFrame, column="value") -> DataFrame:
     for name in _JSON_STRING_FIELDS:
         v = F.col(f"_rec.`{name}`")
         good = good & (v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID"))
+    for name in _JSON_STRING_LIST_FIELDS:
+        v = F.col(f"_rec.`{name}`")
+        good = good & (v.isNull() | F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID"))
 
     def value(name):
         if name in _JSON_STRING_FIELDS:
             return F.try_variant_get(F.col(f"_rec.`{name}`"), "$", "string")
+        if name in _JSON_STRING_LIST_FIELDS:
+            return F.try_variant_get(F.col(f"_rec.`{name}`"), "$", "array<string>")
         return F.col(f"_rec.`{name}`")
 
     checked = parsed.select("line", good.alias("good"), *[F.when(good, value(c)).alias(c) for c in MAIL_COLUMNS])

@@ -127,8 +127,15 @@ def test_json_to_parquet_quarantines(spark, tables, tmp_path):
 
 def test_text_fields_must_be_json_strings(spark):
     # Made-up export lines for the test.
-    lines = ['{"uuid":"a","subject":123}', '{"uuid":"b","body":["x"]}', '{"uuid":"c","from":null,"subject":"ok"}']
+    lines = [
+        '{"uuid":"a","subject":123}',
+        '{"uuid":"b","body":["x"]}',
+        '{"uuid":"c","from":null,"subject":"ok","to":["x", null],"cc":[]}',
+        '{"uuid":"d","to":["x", 1]}',
+        '{"uuid":"e","bcc":"x"}',
+    ]
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     got = {r["uuid"]: r for r in src.read_json_lines(df).collect()}
     assert set(got) == {"c"} and got["c"]["from"] is None and got["c"]["subject"] == "ok"
-    assert src.bad_json_lines(df).count() == 2
+    assert got["c"]["to"] == ["x", None] and got["c"]["cc"] == [] and got["c"]["bcc"] is None
+    assert src.bad_json_lines(df).count() == 4
