@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe
+from mailsift.llm import bpe, language
 from mailsift.session import table_path
 
 
@@ -30,3 +30,16 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model that has not seen one document in five.
+
+    The fifth is chosen by a checksum of the document id, so accuracy measured on it is honest.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language.fit(docs.where(~F.col("held_out")))
+    return language.predict(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "lang_rejected")
+
+
