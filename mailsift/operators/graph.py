@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions import addresses as A
-from mailsift.session import checkpoint_root, scratch_path
+from mailsift.session import checkpoint_root, scratch_path, stored
 
 
 def communication_edges(mail: DataFrame) -> DataFrame:
@@ -37,53 +37,55 @@ def domain_traffic_matrix(mail: DataFrame) -> DataFrame:
     )
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return (
-        edges.select(F.least("sender", "recipient").alias("a"), F.greatest("sender", "recipient").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    # Connect every larger neighbour of u to the smallest node of u's neighbourhood.
-    nbrs = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionAll(e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    m = nbrs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        nbrs.where(F.col("v") > F.col("u"))
-        .join(m, "u")
-        .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    # Connect u and its smaller neighbours to the smallest of them.
-    m = e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
-    linked = e.join(m, e["b"] == m["u"]).select(F.least("a", "m").alias("a"), F.greatest("a", "m").alias("b"))
-    return linked.unionAll(m.select(F.col("m").alias("a"), F.col("u").alias("b"))).where(F.col("a") != F.col("b")).distinct()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionAll(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component of every address, named by its smallest address (binary order).
+def _star_round(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over edges (a < b).
 
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn each component
-    into a star around its smallest node in a logarithmic number of rounds; every round is
-    joins and grouped minimums, so a hub's edges are reduced map-side.
+    Each node's smallest neighbour is stored before it is joined to the edges. Both sides of
+    the join are then plain shuffles, so adaptive execution can split a hub's edges over tasks.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    nodes = edges.select(F.col("sender").alias("address")).union(edges.select(F.col("recipient").alias("address"))).distinct()
-    e = _undirected(edges).checkpoint()
+    near = _both_ways(edges)
+    low = stored(near.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "components-large")
+    pairs = near.where("v > u").join(low, "u").select(F.col("m").alias("a"), F.col("v").alias("b")).where("a <> b").distinct()
+    pairs = stored(pairs, "components-pairs")
+    low = stored(pairs.groupBy("b").agg(F.min("a").alias("m")), "components-small")
+    linked = pairs.join(low, "b").select(F.col("m").alias("a"), F.greatest("a", "m").alias("v")).where("a <> v")
+    return linked.unionAll(low.select("m", "b")).toDF("a", "b").distinct()
+
+
+def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(node, root) for every node of ``edges`` (two columns of one orderable type).
+
+    The root is the smallest node reachable from a node, itself included. Edges from a node to
+    itself add the node; edges with a null end are left out. Alternating large-star and
+    small-star rounds (Kiveris et al., 2014) turn each component into a star around its root in
+    a logarithmic number of rounds. Raises if ``max_rounds`` were not enough.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = stored(edges.toDF("a", "b").where("a is not null and b is not null").distinct(), "components-edges")
+    nodes = edges.select(F.col("a").alias("node")).unionAll(edges.select("b")).distinct()
+    summary = [F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")]
+    stars = stored(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "components")
+    state = stars.agg(*summary).first()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if nxt.count() == e.count() and nxt.exceptAll(e).isEmpty():
-            e = nxt
+        if not state[0]:
             break
-        e = nxt
-    star = e.select(F.col("b").alias("address"), F.col("a").alias("component"))
-    return nodes.join(star, "address", "left").select("address", F.coalesce("component", "address").alias("component"))
+        before, stars = state, stored(_star_round(stars), "components")
+        state = stars.agg(*summary).first()
+        if state == before:
+            break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    roots = stars.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Component of every address, named by its smallest address (binary order)."""
+    return component_roots(edges.select("sender", "recipient"), max_rounds).toDF("address", "component")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000) -> DataFrame:

@@ -55,6 +55,17 @@ def scratch_path(spark, name):
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name):
+    """``df`` written once under the shared checkpoint folder and read back.
+
+    This cuts the lineage, so a lost executor never repeats the work before it, and gives
+    adaptive execution a plain scan whose joins it can size and split.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir, name):
     """Location of a stored table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
