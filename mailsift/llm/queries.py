@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, language
+from mailsift.llm import bpe, language, simhash
 from mailsift.session import table_path
 
 
@@ -43,3 +43,7 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.predict(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "lang_rejected")
 
 
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: three-word shingles, at most two bits apart."""
+    groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle=3, radius=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
