@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, language, simhash
+from mailsift.llm import bpe, decontamination, language, simhash
 from mailsift.session import table_path
 
 
@@ -47,3 +47,16 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, at most two bits apart."""
     groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of benchmark items, and which items."""
+    found = decontamination.overlap(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), size=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
