@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, decontamination, language, simhash
+from mailsift.llm import bpe, decontamination, language, simhash, surrogates
 from mailsift.session import table_path
 
 
@@ -18,6 +18,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates follow from: the session's ``spark.mailsift.surrogateKey``.
+
+    Without that setting a fixed key is used, which keeps formats but no secret.
+    """
+    return spark.conf.get("spark.mailsift.surrogateKey", "no secret")
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length and digest of every document's token ids, and the digest of the text they decode to."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -60,3 +68,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), surrogate_key(spark))
