@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, decontamination, language, simhash, surrogates
+from mailsift.llm import bpe, decontamination, language, sharding, simhash, surrogates
 from mailsift.session import table_path
 
 
@@ -73,3 +73,9 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), surrogate_key(spark))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts, equal texts together as far as they fit."""
+    placed = sharding.balanced_shards(_table(spark, tables_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
