@@ -5,8 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, decontamination, language, sharding, simhash, surrogates
-from mailsift.session import table_path
+from mailsift.llm import bpe, decontamination, language, sharding, simhash, surrogates, token_shards, warc
+from mailsift.session import scratch_path, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,18 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 40 shards of equal row counts, equal texts together as far as they fit."""
     placed = sharding.balanced_shards(_table(spark, tables_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives of all pages say about each page, read back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    read = warc.read_archives(spark, path, payloads=False)
+    return read.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def token_shard_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the shard files."""
+    path = scratch_path(spark, "token-shards")
+    token_shards.write_shards(_table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_shards.read_shards(spark, path, ids=False).drop("ids")
