@@ -39,9 +39,13 @@ HEX = "0123456789abcdef"
 ATTEMPTS = 50
 
 
-def has_entity(text: Column) -> Column:
-    """Whether a text holds an entity; texts without digit, @ or form of address are told apart quickly."""
-    return F.coalesce(text.rlike(ENTITY), F.lit(False))
+#: What every entity has: a digit, an @, or a form of address. Most texts have none of them.
+TRACE = rf"[0-9@]|(?=[{''.join(sorted({x[0] for x in (*WOMEN, *MEN)}))}])(?:{'|'.join((*WOMEN, *MEN))})\.? \p{{Lu}}"
+
+
+def may_hold_entity(text: Column) -> Column:
+    """False only for texts that cannot hold an entity; much cheaper than looking for one."""
+    return F.coalesce(text.rlike(TRACE), F.lit(False))
 
 
 def _kind(entity: Column) -> Column:
@@ -180,21 +184,21 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every entity in ``text`` replaced; all rows and other columns stay as they are.
 
-    Null and empty texts stay null and empty, and equal texts stay equal. Texts without
-    entities are passed through in place; only the others are shuffled, by a digest of the
+    Null and empty texts stay null and empty, and equal texts stay equal. Texts without a trace
+    of an entity are passed through in place; only the others are shuffled, by a digest of the
     text, to meet the surrogates they need. A text's own entities are the largest thing held
     together.
     """
     source = F.col(text)
-    found = docs.where(has_entity(source)).select(F.md5(source).alias("digest"), F.explode(F.array_distinct(F.regexp_extract_all(source, F.lit(ENTITY), F.lit(0)))).alias("entity"))
+    entities = lambda t: F.regexp_extract_all(t, F.lit(ENTITY), F.lit(0))
+    found = docs.where(may_hold_entity(source)).select(F.md5(source).alias("digest"), F.explode(F.array_distinct(entities(source))).alias("entity"))
     found = stored(found.distinct(), "entities-in-texts")
     table = stored(surrogate_table(found.select("entity").distinct(), key), "surrogate-table")
     pairs = found.join(table, "entity").groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("surrogates"))
     pairs = stored(pairs, "surrogates-in-texts")
-    holding = docs.where(has_entity(source))
-    joined = holding.join(pairs, F.md5(holding[text]) == pairs["digest"])
-    between = F.split(holding[text], ENTITY, -1)
-    instead = F.transform(F.regexp_extract_all(holding[text], F.lit(ENTITY), F.lit(0)), lambda e: pairs["surrogates"][e])
-    rewritten = F.array_join(F.zip_with(between, F.concat(instead, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    changed = joined.select(*[rewritten.alias(text) if c == text else holding[c] for c in docs.columns])
-    return docs.where(~has_entity(source)).union(changed)
+    traced = docs.where(may_hold_entity(source))
+    joined = traced.join(pairs, F.md5(traced[text]) == pairs["digest"], "left")
+    instead = F.transform(entities(traced[text]), lambda e: pairs["surrogates"][e])
+    rewritten = F.array_join(F.zip_with(F.split(traced[text], ENTITY, -1), F.concat(instead, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    changed = F.when(pairs["digest"].isNull(), traced[text]).otherwise(rewritten)
+    return docs.where(~may_hold_entity(source)).union(joined.select(*[changed.alias(text) if c == text else traced[c] for c in docs.columns]))
