@@ -1,7 +1,7 @@
 """Command line for the main jobs, for use with ``spark-submit`` or ``python -m mailsift``.
 
     python -m mailsift ingest --mail-dir hdfs:///mail/maildir --output hdfs:///mail/table [--format avro]
-                              [--users lay-k,neal-s] [--overwrite]
+                              [--users doe-j,roe-r] [--overwrite]
     python -m mailsift audit --mail-dir hdfs:///mail/maildir --output hdfs:///mail/audit
     python -m mailsift top-senders --n 10 hdfs:///mail/table [more tables...]
 """
@@ -13,7 +13,6 @@ import sys
 from mailsift.operators import analytics
 from mailsift.plans import ingest
 from mailsift.session import build_session
-from mailsift.sources import maildir
 
 
 def _parser():
@@ -40,10 +39,7 @@ def main(argv=None):
     spark = build_session()
     if args.command == "ingest":
         users = [u for u in args.users.split(",") if u]
-        files = maildir.read_mail_tree(spark, args.mail_dir, users or None)
-        root = maildir.qualified_root(spark, args.mail_dir)
-        run = ingest.etl_maildir_to_avro if args.format == "avro" else ingest.etl_maildir_to_parquet
-        report = run(files, root, args.output, users=users or None, overwrite=args.overwrite, num_files=args.files)
+        report = ingest.ingest_mail_tree(spark, args.mail_dir, args.output, users, args.format, overwrite=args.overwrite, num_files=args.files)
         print(json.dumps(report))
     elif args.command == "audit":
         details = ingest.ingest_audit_tree(spark, args.mail_dir)

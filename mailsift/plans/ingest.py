@@ -1,7 +1,7 @@
 """Mail tree to typed mail table: decode, parse, assemble and store, as one lazy plan.
 
-Every step is a projection over the message files, so the only shuffle is the one that keeps
-the latest version of each path; parsing runs on executors in built-in expressions.
+Every step is a projection over the message files, in built-in expressions; only files that a
+listing names more than once are shuffled, to keep their latest version.
 """
 
 import logging
@@ -107,8 +107,8 @@ def mail_records(files: DataFrame, root: str, users=None, check_root=True) -> Da
     return build_mail_records(parse_messages(decode_messages(msgs)))
 
 
-def _ingest_plan(files, root, users, condition):
-    msgs = maildir.message_files(files, root, users)
+def _ingest_plan(files, root, users, condition, versions):
+    msgs = maildir.message_files(files, root, users, check_root=versions, versions=versions)
     parsed = parse_messages(decode_messages(msgs))
     observation = Observation("ingest")
     observed = parsed.observe(
@@ -135,36 +135,53 @@ def _report(observation):
     return report
 
 
-def etl_maildir_to_parquet(files, root, output, users=None, overwrite=False, condition=None, num_files=None):
+def etl_maildir_to_parquet(files, root, output, users=None, overwrite=False, condition=None, num_files=None, versions=True):
     """Ingest a mail tree listing into Snappy Parquet at ``output``.
 
     ``condition`` (a Column over the mail record) keeps only matching records before the
-    write. Returns the counts of files found, processed, rejected and with bad dates.
+    write. ``versions`` is false for files that each occur once, as those of a tree read from
+    storage do. Returns the counts of files found, processed, rejected and with bad dates.
     """
     if not output:
         raise ValueError("an output location is required")
-    records, observation = _ingest_plan(files, root, users, condition)
+    records, observation = _ingest_plan(files, root, users, condition, versions)
     sinks.write_parquet(records, output, overwrite=overwrite, num_files=num_files)
     return _report(observation)
 
 
-def etl_maildir_to_avro(files, root, output, users=None, overwrite=False, condition=None, num_files=None):
+def etl_maildir_to_avro(files, root, output, users=None, overwrite=False, condition=None, num_files=None, versions=True):
     """Ingest a mail tree listing into Snappy Avro with the mail record schema."""
     if not output:
         raise ValueError("an output location is required")
-    records, observation = _ingest_plan(files, root, users, condition)
+    records, observation = _ingest_plan(files, root, users, condition, versions)
     sinks.write_avro(records, output, overwrite=overwrite, num_files=num_files)
     return _report(observation)
 
 
-def ingest_audit_details(files: DataFrame, root: str) -> DataFrame:
+def ingest_mail_tree(spark, root: str, output: str, users=None, file_format="parquet", **options) -> dict:
+    """Ingest a mail tree from storage into ``output``, as Parquet or Avro.
+
+    The tree's files are also listed independently of the parse. Returns the report of the
+    ingest with their number as ``listed``; files directly in a mailbox are listed, but are no
+    messages. Further options are those of :func:`etl_maildir_to_parquet`.
+    """
+    write = {"parquet": etl_maildir_to_parquet, "avro": etl_maildir_to_avro}[file_format]
+    qualified = maildir.qualified_root(spark, root)
+    report = write(maildir.read_mail_tree(spark, root, users), qualified, output, users=users, versions=False, **options)
+    report["listed"] = maildir.list_tree_files(spark, root, maildir.mailboxes(spark, root, users)).count()
+    log.info("mail tree ingest report: %s", report)
+    return report
+
+
+def ingest_audit_details(files: DataFrame, root: str, versions=True) -> DataFrame:
     """Status of every distinct path under the root, in its latest version: ``ignored`` (a file
     directly in a mailbox), ``rejected`` (unparsable), ``bad_date`` (no readable Date) or ``ok``.
 
     The listing is taken independently of the parse, so every file is accounted for.
     """
     prefix = root.rstrip("/") + "/"
-    listed = maildir.latest_versions(files.where(F.col("path").startswith(prefix)).select("path", "modificationTime", "content"))
+    listed = files.where(F.col("path").startswith(prefix)).select("path", "modificationTime", "content")
+    listed = maildir.latest_versions(listed) if versions else listed
     parts = maildir.relative_parts(root)
     parsed = parse_messages(decode_messages(listed.withColumn("_depth", F.size(parts))))
     status = (
@@ -193,13 +210,10 @@ def write_ingest_audit(files: DataFrame, root: str, output: str, overwrite=False
 
 
 def ingest_audit_tree(spark, root: str) -> DataFrame:
-    """Audit of a mail tree in storage: every file listed independently on executors, with
-    the status of its parse, or ``skipped`` when the file scan did not read it (Spark's file
-    scan leaves out empty files and names starting with ``_`` or ``.`` below the top level).
+    """Status of every file of a mail tree in storage.
+
+    Files are listed independently of the read; one that vanished in between is ``missing``.
     """
-    qualified = maildir.qualified_root(spark, root)
     listed = maildir.list_tree_files(spark, root).select("path")
-    read = ingest_audit_details(maildir.read_mail_tree(spark, root), qualified)
-    parts = maildir.relative_parts(qualified)
-    status = F.coalesce(F.col("status"), F.when(F.size(parts) < 3, F.lit("ignored")).otherwise(F.lit("skipped")))
-    return listed.join(read, "path", "left").select("path", status.alias("status"))
+    read = ingest_audit_details(maildir.read_mail_tree(spark, root), maildir.qualified_root(spark, root), versions=False)
+    return listed.join(read, "path", "left").select("path", F.coalesce("status", F.lit("missing")).alias("status"))

@@ -6,14 +6,16 @@ listing. A listing may name a path more than once (re-listed or rewritten files)
 file is the latest version of its path.
 """
 
-import logging
-
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.schema import RAW_FILE_SCHEMA
+from mailsift.session import stored
 
-log = logging.getLogger(__name__)
+#: Bytes of file content handed on at once while a tree is read.
+CONTENT_AT_ONCE = 16 << 20
 
 
 def _prefix(root):
@@ -22,20 +24,21 @@ def _prefix(root):
 
 def relative_parts(root, path="path"):
     """Parts of a path below the root, as an array of strings."""
-    rel = F.substring(F.col(path), len(_prefix(root)) + 1, 1 << 30)
+    rel = F.substr(F.col(path), F.lit(len(_prefix(root)) + 1))
     return F.split(rel, "/", -1)
 
 
 def check_mail_root(files: DataFrame, root: str) -> None:
-    """Fail when nothing lies below the root (it is not a directory of the listing) or when a
-    plain file lies directly in it. Reads only the ``path`` column."""
+    """Fail when a listing has files but none below the root (it is not a directory of the
+    listing), or when a plain file lies directly in it. Reads only the ``path`` column."""
     prefix = _prefix(root)
     parts = relative_parts(root)
     row = files.select(
+        F.count(F.lit(1)).alias("all"),
         F.count_if(F.col("path").startswith(prefix)).alias("under"),
         F.count_if(F.col("path").startswith(prefix) & (F.size(parts) == 1)).alias("in_root"),
     ).first()
-    if not row["under"]:
+    if row["all"] and not row["under"]:
         raise ValueError(f"mail root is not a directory with content: {root}")
     if row["in_root"]:
         raise ValueError(f"{row['in_root']} plain file(s) lie directly in the mail root {root}")
@@ -57,43 +60,106 @@ def qualified_root(spark, root: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
-def read_mail_tree(spark, root: str, users=None) -> DataFrame:
-    """List and read a mail tree from storage as a binary file listing.
+def mailboxes(spark, root: str, users=None) -> list[str]:
+    """Mailbox folders of a tree in storage, limited to ``users`` if there are any.
 
-    Only the listed mailboxes are loaded when ``users`` is given, so the others are never
-    listed. Loading ``root/*/*`` keeps top-level folders whose names start with ``_``.
+    Raises when the root is no directory or holds a plain file.
     """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         raise ValueError(f"mail root is not a directory: {root}")
+    boxes = []
     for status in fs.listStatus(hpath):
         if status.isFile():
             raise ValueError(f"a plain file lies directly in the mail root: {status.getPath()}")
-    base = root.rstrip("/")
-    if users:
-        paths = [f"{base}/{u}/*" for u in users if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{u}"))]
-        if not paths:
-            return spark.createDataFrame([], RAW_FILE_SCHEMA)
-    else:
-        paths = [f"{base}/*/*"]
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .select(*[f.name for f in RAW_FILE_SCHEMA.fields])
-    )
+        boxes.append(status.getPath().getName())
+    return [b for b in boxes if not users or b in users]
+
+
+def read_mail_tree(spark, root: str, users=None) -> DataFrame:
+    """List and read a mail tree from storage as a binary file listing.
+
+    Every regular file is read, whatever its name or size. Only the listed mailboxes are
+    looked at when ``users`` is given; those that do not exist give no rows. Listing and reading run on
+    executors, and files are dealt out one by one, so a large mailbox spreads over tasks.
+    """
+    found = list_tree_files(spark, root, mailboxes(spark, root, users))
+    prefix = qualified_root(spark, root)
+
+    def contents(batches):
+        filesystem, base = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            rows, size = [], 0
+            for path, modified in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.timestamp("us", "UTC"))):
+                with filesystem.open_input_stream(base.rstrip("/") + path[len(prefix) :]) as f:
+                    content = f.read()
+                rows.append((path, modified, len(content), content))
+                size += len(content)
+                if size > CONTENT_AT_ONCE:
+                    yield _listing_batch(rows)
+                    rows, size = [], 0
+            yield _listing_batch(rows)
+
+    return found.select("path", "modificationTime").repartition("path").mapInArrow(contents, RAW_FILE_SCHEMA)
+
+
+def _listing_batch(rows):
+    types = (pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.binary())
+    columns = zip(*rows) if rows else ((),) * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], RAW_FILE_SCHEMA.names)
+
+
+def list_tree_files(spark, root: str, only=None) -> DataFrame:
+    """Every regular file under a mail tree in storage, listed on executors.
+
+    ``only`` limits it to these mailbox folders. The driver knows only the mailboxes. Executors list each mailbox's own entries, and the
+    folders found there are spread over tasks again and walked recursively, so one very large
+    mailbox does not become one long task. Columns: ``path`` (written as Spark's file scans
+    write it), ``modificationTime``, ``length``.
+    """
+    prefix = qualified_root(spark, root)
+    schema = "path string, modificationTime timestamp, length long, is_dir boolean"
+    kinds = (pafs.FileType.File, pafs.FileType.Directory)
+
+    def lister(recursive):
+        def run(batches):
+            filesystem, base = pafs.FileSystem.from_uri(root)
+            base = base.rstrip("/")
+            for batch in batches:
+                for folder in batch.column(0).to_pylist():
+                    found = filesystem.get_file_info(pafs.FileSelector(base + folder[len(prefix) :], recursive=recursive))
+                    found = [x for x in found if x.type in kinds]
+                    columns = [
+                        pa.array([prefix + x.path[len(base) :] for x in found], pa.string()),
+                        pa.array([x.mtime for x in found], pa.timestamp("us", "UTC")),
+                        pa.array([x.size for x in found], pa.int64()),
+                        pa.array([x.type == pafs.FileType.Directory for x in found], pa.bool_()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["path", "modificationTime", "length", "is_dir"])
+
+        return run
+
+    boxes = mailboxes(spark, root) if only is None else only
+    width = max(1, spark.sparkContext.defaultParallelism * 4)
+    folders = spark.createDataFrame([(f"{prefix}/{m}",) for m in boxes], "dir string").repartition(max(1, min(len(boxes), width)))
+    first = folders.mapInArrow(lister(False), schema)
+    deeper = first.where("is_dir").select("path").repartition(width).mapInArrow(lister(True), schema)
+    return first.unionAll(deeper).where("not is_dir").drop("is_dir")
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
     """One row per path: the version with the greatest ``modificationTime``.
 
-    Paths are nearly unique, so the shuffle by path is even; Spark applies the rank limit on
-    the map side before the shuffle, so repeated listings do not travel.
+    Paths are nearly unique. The few that are listed more than once are found from the path
+    column alone and stored; only their rows go through the window, so the content of all
+    other files stays where it was read.
     """
+    again = stored(files.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("path"), "repeated-paths")
     w = Window.partitionBy("path").orderBy(F.col("modificationTime").desc())
-    return files.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
+    latest = files.join(again, "path", "left_semi").withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
+    return files.join(again, "path", "left_anti").unionAll(latest)
 
 
 def locate_message_files(files: DataFrame, root: str, users=None) -> DataFrame:
@@ -121,11 +187,16 @@ def locate_message_files(files: DataFrame, root: str, users=None) -> DataFrame:
     )
 
 
-def message_files(files: DataFrame, root: str, users=None, check_root=True) -> DataFrame:
-    """Message files of a listing (see :func:`locate_message_files`) in their latest version."""
+def message_files(files: DataFrame, root: str, users=None, check_root=True, versions=True) -> DataFrame:
+    """Message files of a listing (see :func:`locate_message_files`) in their latest version.
+
+    ``versions`` says that the listing may name a path more than once; a tree read from
+    storage does not, and then nothing is shuffled.
+    """
     if check_root:
         check_mail_root(files, root)
-    return latest_versions(locate_message_files(files, root, users)).select(
+    located = locate_message_files(files, root, users)
+    return (latest_versions(located) if versions else located).select(
         "path", "userName", "folderName", "fileName", "length", "content", "modificationTime"
     )
 
@@ -156,59 +227,6 @@ SELECT count(DISTINCT path) AS files FROM mail_files WHERE starts_with(path, 'fi
 """
 
 
-def list_tree_files(spark, root: str) -> DataFrame:
-    """Every regular file under a mail tree in storage, listed on executors.
-
-    The driver lists only the first level (mailboxes, and any stray files in the root).
-    Executors then list each mailbox's own entries, and the folders found there are spread
-    over tasks again and walked recursively, so one very large mailbox does not become one
-    long task. Unlike the ``binaryFile`` scan, this also sees empty files and hidden names.
-    Columns: ``path`` (written as the file scan writes it), ``length``.
-    """
-    import pyarrow as pa
-    from pyarrow import fs as pafs
-
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    entries = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
-    mailboxes = [e.path for e in entries if e.type == pafs.FileType.Directory]
-    stray = [(e.path, e.size) for e in entries if e.type == pafs.FileType.File]
-    prefix = qualified_root(spark, root)
-    base_stripped = base.rstrip("/")
-    schema = "path string, length long, is_dir boolean"
-
-    def as_uri(p):
-        return prefix + p[len(base_stripped):]
-
-    def lister(recursive):
-        def run(batches):
-            fs_local, _ = pafs.FileSystem.from_uri(root)
-            for batch in batches:
-                paths, sizes, dirs = [], [], []
-                for d in batch.column(0).to_pylist():
-                    for info in fs_local.get_file_info(pafs.FileSelector(d, recursive=recursive)):
-                        if info.type in (pafs.FileType.File, pafs.FileType.Directory):
-                            paths.append(info.path)
-                            sizes.append(info.size if info.type == pafs.FileType.File else None)
-                            dirs.append(info.type == pafs.FileType.Directory)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(paths, pa.string()), pa.array(sizes, pa.int64()), pa.array(dirs, pa.bool_())],
-                    ["path", "length", "is_dir"],
-                )
-
-        return run
-
-    width = max(1, spark.sparkContext.defaultParallelism * 4)
-    boxes = spark.createDataFrame([(m,) for m in mailboxes], "dir string").repartition(max(1, min(len(mailboxes), width)))
-    first = boxes.mapInArrow(lister(False), schema)
-    folders = first.where("is_dir").select(F.col("path").alias("dir")).repartition(width)
-    deeper = folders.mapInArrow(lister(True), schema)
-    files = first.unionByName(deeper).where(~F.col("is_dir"))
-    as_uri_col = F.concat(F.lit(prefix), F.substring(F.col("path"), len(base_stripped) + 1, 1 << 30))
-    listed = files.select(as_uri_col.alias("path"), "length")
-    loose = spark.createDataFrame([(as_uri(p), s) for p, s in stray], "path string, length long")
-    return listed.unionByName(loose)
-
-
 MAILDIR_SCAN_USERS_SQL = f"""
 WITH files AS ({MAILDIR_SCAN_SQL}),
 top AS (SELECT userName FROM files GROUP BY 1 ORDER BY count(*) DESC, userName LIMIT 3)

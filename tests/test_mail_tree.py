@@ -19,6 +19,7 @@ def make_tree(base):
         "beta-b/inbox/4.": b"oops\nFrom: b@x\n\n",
         "beta-b/inbox/5.": b"",
         "beta-b/inbox/_6": b"From: hidden@x\n\n",
+        "beta-b/.kept/.7": b"From: hidden@x\n\n",
     }
     for rel, content in files.items():
         p = os.path.join(base, rel)
@@ -55,7 +56,22 @@ def test_tree_audit_accounts_for_every_file(spark, tmp_path):
     assert audit["alpha-a/stray"] == "ignored"
     assert audit["beta-b/inbox/4."] == "rejected"
     assert audit["alpha-a/inbox/1."] == "ok" and audit["alpha-a/_sent/2."] == "bad_date"
-    assert audit["beta-b/inbox/_6"] == "skipped"
+    assert audit["beta-b/inbox/_6"] == audit["beta-b/inbox/5."] == audit["beta-b/.kept/.7"] == "bad_date"
+
+
+def test_every_file_is_ingested_without_a_shuffle_of_content(spark, tmp_path):
+    base = str(tmp_path / "maildir")
+    files = make_tree(base)
+    out = str(tmp_path / "out")
+    report = ingest.ingest_mail_tree(spark, "file://" + base, out)
+    assert report == {"files": len(files) - 1, "processed": len(files) - 2, "rejected": 1, "bad_dates": len(files) - 3, "listed": len(files)}
+    places = {tuple(r.mailFields[k] for k in ("UserName", "FolderName", "FileName")) for r in spark.read.parquet(out).collect()}
+    assert {("beta-b", ".kept", ".7"), ("beta-b", "inbox", "_6"), ("beta-b", "inbox", "5.")} < places and len(places) == len(files) - 2
+    report = ingest.ingest_mail_tree(spark, "file://" + base, str(tmp_path / "none"), users=["no-such-box"])
+    assert report["files"] == report["listed"] == spark.read.parquet(str(tmp_path / "none")).count() == 0
+    messages = maildir.message_files(maildir.read_mail_tree(spark, "file://" + base), "file:" + base, check_root=False, versions=False)
+    plan = messages._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("MapInArrow") and "Exchange" not in plan[: plan.index("MapInArrow")]
 
 
 def test_root_must_be_a_clean_directory(spark, tmp_path):
