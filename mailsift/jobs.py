@@ -284,7 +284,10 @@ def avro_scan(spark, d):
 
 
 def json_scan(spark, d):
-    return mail_sources.read_json_lines(_json(spark, d))
+    """Good lines as mail; bad lines are stored beside them and counted in the log."""
+    out = scratch_path(spark, "mail-json-scan")
+    maintenance.json_exports_to_parquet(_json(spark, d), out, out + "-quarantine")
+    return mail_sources.read_parquet(spark, out)
 
 
 def json_sink(spark, d):

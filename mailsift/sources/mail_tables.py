@@ -66,10 +66,40 @@ CORRUPT_COLUMN = "_corrupt_record"
 _LINE_PADDING = " \t\n\x0b\x0c\r"
 
 
-# Fields that must be JSON strings, or arrays of strings; they are parsed as variants so
-# their JSON types can be checked without parsing the line a second time.
-_JSON_STRING_FIELDS = ("uuid", "from", "subject", "body")
-_JSON_STRING_LIST_FIELDS = ("to", "cc", "bcc")
+# Fields whose JSON types the reader would convert instead of rejecting; they are parsed as
+# variants, so their types can be checked without parsing the line a second time.
+_STRINGS = ("uuid", "from", "subject", "body")
+_STRING_LISTS = ("to", "cc", "bcc")
+_ATTACHMENT_STRINGS = ("fileName", "mimeType")
+#: The longest text that a JSON reader may return; its own default is 20 million characters.
+_LONGEST = str(2**31 - 1)
+
+
+def _json_schema():
+    attachment = next(f for f in MAIL_SCHEMA.fields if f.name == "attachments").dataType.elementType
+    attachment = T.StructType([T.StructField(f.name, T.VariantType() if f.name in _ATTACHMENT_STRINGS else f.dataType) for f in attachment.fields])
+    special = {"mailFields": T.MapType(T.StringType(), T.VariantType()), "attachments": T.ArrayType(attachment)}
+    special |= dict.fromkeys(_STRINGS + _STRING_LISTS, T.VariantType())
+    return T.StructType([T.StructField(f.name, special.get(f.name, f.dataType)) for f in MAIL_SCHEMA.fields] + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+
+
+def _typed(v, *kinds):
+    return v.isNull() | F.schema_of_variant(v).isin("VOID", *kinds)
+
+
+def _text(v):
+    return F.try_variant_get(v, "$", "string")
+
+
+def is_one_json_object(line):
+    """Whether a text is one complete JSON object with nothing before or after it.
+
+    The reader stops at the end of the first value it can make sense of. With a marker behind
+    the line, in a list, the marker is only found if the line is exactly one value.
+    """
+    marked = F.concat(F.lit("["), line, F.lit(',{"_end":true}]'))
+    items = F.from_json(marked, "array<struct<_end:boolean>>", {"allowSingleQuotes": "false", "maxStringLen": _LONGEST})
+    return line.startswith("{") & F.coalesce((F.size(items) == 2) & F.get(items, 1)["_end"], F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, column="value") -> DataFrame:
@@ -77,38 +107,34 @@ def parse_json_lines(lines: DataFrame, column="value") -> DataFrame:
 
     Returns every non-blank line with ``line`` (its trimmed text), ``good`` and the mail
     columns (NULL for bad lines). A line is good when it is one JSON object whose present
-    fields have the schema's JSON types: strings for the text fields, a number for
-    ``dateUtcEpoch``, a base64 string for attachment ``data``. Keys are case-sensitive, so
-    ``RE`` and ``re`` both stay in the map.
+    fields have the schema's JSON types: strings for texts, header values and attachment
+    names, a number for ``dateUtcEpoch``, a base64 string for attachment ``data``. Keys are
+    case-sensitive, so ``RE`` and ``re`` both stay in the map.
     """
-    as_variant = _JSON_STRING_FIELDS + _JSON_STRING_LIST_FIELDS
-    fields = [T.StructField(f.name, T.VariantType(), True) if f.name in as_variant else f for f in MAIL_SCHEMA.fields]
-    schema = T.StructType(fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false", "maxStringLen": _LONGEST}
     trimmed = F.btrim(F.col(column), F.lit(_LINE_PADDING))
-    parsed = (
-        lines.select(trimmed.alias("line"))
-        .where(F.col("line") != F.lit(""))
-        .select(
-            "line",
-            F.from_json(
-                "line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-            ).alias("_rec"),
-        )
-    )
-    good = F.col("line").startswith("{") & F.col("_rec").isNotNull() & F.col(f"_rec.{CORRUPT_COLUMN}").isNull()
-    for name in _JSON_STRING_FIELDS:
-        v = F.col(f"_rec.`{name}`")
-        good = good & (v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID"))
-    for name in _JSON_STRING_LIST_FIELDS:
-        v = F.col(f"_rec.`{name}`")
-        good = good & (v.isNull() | F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID"))
+    parsed = lines.select(trimmed.alias("line")).where(F.col("line") != F.lit("")).select("line", F.from_json("line", _json_schema(), options).alias("_rec"))
+    rec = lambda name: F.col(f"_rec.`{name}`")
+    good = is_one_json_object(F.col("line")) & F.col("_rec").isNotNull() & rec(CORRUPT_COLUMN).isNull()
+    for name in _STRINGS:
+        good = good & _typed(rec(name), "STRING")
+    for name in _STRING_LISTS:
+        good = good & _typed(rec(name), "ARRAY<STRING>", "ARRAY<VOID>")
+    good = good & F.coalesce(F.forall(F.map_values(rec("mailFields")), lambda v: _typed(v, "STRING")), F.lit(True))
+    for name in _ATTACHMENT_STRINGS:
+        good = good & F.coalesce(F.forall(rec("attachments")[name], lambda v: _typed(v, "STRING")), F.lit(True))
 
     def value(name):
-        if name in _JSON_STRING_FIELDS:
-            return F.try_variant_get(F.col(f"_rec.`{name}`"), "$", "string")
-        if name in _JSON_STRING_LIST_FIELDS:
-            return F.try_variant_get(F.col(f"_rec.`{name}`"), "$", "array<string>")
-        return F.col(f"_rec.`{name}`")
+        if name in _STRINGS:
+            return _text(rec(name))
+        if name in _STRING_LISTS:
+            return F.try_variant_get(rec(name), "$", "array<string>")
+        if name == "mailFields":
+            return F.transform_values(rec(name), lambda k, v: _text(v))
+        if name == "attachments":
+            fields = lambda a: F.struct(_text(a["fileName"]).alias("fileName"), a["size"].alias("size"), _text(a["mimeType"]).alias("mimeType"), a["data"].alias("data"))
+            return F.transform(rec(name), lambda a: F.when(a.isNotNull(), fields(a)))
+        return rec(name)
 
     checked = parsed.select("line", good.alias("good"), *[F.when(good, value(c)).alias(c) for c in MAIL_COLUMNS])
     # Counting good and bad lines as they are parsed also keeps later filters on ``good``

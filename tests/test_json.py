@@ -139,3 +139,31 @@ def test_text_fields_must_be_json_strings(spark):
     assert set(got) == {"c"} and got["c"]["from"] is None and got["c"]["subject"] == "ok"
     assert got["c"]["to"] == ["x", None] and got["c"]["cc"] == [] and got["c"]["bcc"] is None
     assert src.bad_json_lines(df).count() == 4
+
+
+@pytest.mark.parametrize(
+    "line,good",
+    [
+        ('{"uuid":"a"}', True),
+        ('{"uuid":"a"} trailing', False),
+        ('{"uuid":"a"}{"uuid":"b"}', False),
+        ('{"uuid":"a"},{"uuid":"b"}', False),
+        ('{"uuid":"a"}}', False),
+        ('{"uuid":"a"}]', False),
+        ("{'uuid':'a'}", False),
+        ('{"uuid":"a"', False),
+        ('["a"]', False),
+        ('{"mailFields":{"RE":5}}', False),
+        ('{"mailFields":{"RE":null,"re":"x"}}', True),
+        ('{"attachments":[{"fileName":7}]}', False),
+        ('{"attachments":[null,{"fileName":"f","size":1,"mimeType":null,"data":"QQ=="}]}', True),
+    ],
+)
+def test_a_good_line_is_one_well_typed_object(spark, line, good):
+    assert src.parse_json_lines(spark.createDataFrame([(line,)], "value string")).first()["good"] is good
+
+
+def test_long_bodies_survive(spark):
+    line = '{"uuid":"a","body":"' + "x" * 25_000_000 + '"}'
+    rows = src.read_json_lines(spark.createDataFrame([(line,)], "value string"))
+    assert rows.selectExpr("length(body)").first()[0] == 25_000_000
