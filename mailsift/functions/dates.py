@@ -15,11 +15,12 @@ MS_PER_HOUR = 3_600_000
 WEEKDAY_ABBREVIATIONS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# `Www, D Mon YYYY HH:MM:SS +hhmm (ZZZ)`; group 1 is the part that carries the value.
+# `Www, D Mon YYYY HH:MM:SS +hhmm (ZZZ)`; groups: local date and time, then sign, hours and
+# minutes of the offset.
 DATE_HEADER_PATTERN = (
     r"^(?:" + "|".join(WEEKDAY_ABBREVIATIONS) + r"), "
-    r"([0-9]{1,2} (?:" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{4} "
-    r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}) \([^()\s]+\)$"
+    r"([0-9]{1,2} (?:" + "|".join(MONTH_ABBREVIATIONS) + r") (?!0000)[0-9]{4} "
+    r"[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-])([0-9]{2})([0-9]{2}) \([^()\s]+\)$"
 )
 DATE_VALUE_FORMAT = "d MMM yyyy HH:mm:ss Z"
 
@@ -84,6 +85,7 @@ def parse_date_header(header) -> Column:
     The weekday and parenthesised zone name must be present but do not change the value,
     which comes from the day, month, year, time and numeric offset alone.
     """
-    value = F.regexp_extract(_col(header), DATE_HEADER_PATTERN, 1)
-    parsed = F.unix_millis(F.try_to_timestamp(value, F.lit(DATE_VALUE_FORMAT)))
-    return F.when(value != F.lit(""), F.coalesce(parsed, F.lit(0).cast("long"))).otherwise(F.lit(0).cast("long"))
+    part = lambda i: F.regexp_extract(_col(header), DATE_HEADER_PATTERN, i)
+    local = F.unix_millis(F.try_to_timestamp(F.concat(part(1), F.lit(" +0000")), F.lit(DATE_VALUE_FORMAT)))
+    minutes = F.concat(part(2), F.lit("1")).try_cast("int") * (part(3).try_cast("int") * 60 + part(4).try_cast("int"))
+    return F.coalesce(F.when(part(1) != F.lit(""), local - minutes * 60_000), F.lit(0)).cast("long")

@@ -1,8 +1,7 @@
 """Attaching staff roles to mail by the sender's local part.
 
-The roles table is small and bounded by the staff list, not by mail volume, so it is
-broadcast; :func:`join_roles` checks its size first and falls back to a shuffle join if a
-caller hands it something large.
+The join has no hint: Spark broadcasts the roles while their measured size allows it, and
+shuffles beyond that.
 """
 
 from pyspark.sql import DataFrame
@@ -12,23 +11,13 @@ from mailsift.functions.addresses import local_part
 from mailsift.schema import ROLE_COLUMNS
 from mailsift.sources.roles import ROLES_CSV_SCAN_SQL
 
-# Largest roles table (rows) that is broadcast to every task.
-BROADCAST_ROLES_MAX_ROWS = 1_000_000
-
-
-def _roles_side(roles: DataFrame, max_rows=BROADCAST_ROLES_MAX_ROWS):
-    # A bounded count over the small side decides the strategy; mail is never counted.
-    small = roles.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(roles) if small else roles
-
 
 def mail_with_roles(mail: DataFrame, roles: DataFrame) -> DataFrame:
     """Inner join of each message's ``fromEmailPrefix`` (text before the first ``@``) to the
     roles' ``emailPrefix``, exact. Unmatched mail drops out; a prefix listed n times gives n
     rows per message."""
     keyed = mail.withColumn("fromEmailPrefix", local_part("from"))
-    side = _roles_side(roles.select(*ROLE_COLUMNS))
-    return keyed.join(side, F.col("fromEmailPrefix") == F.col("emailPrefix"), "inner")
+    return keyed.join(roles.select(*ROLE_COLUMNS), F.col("fromEmailPrefix") == F.col("emailPrefix"), "inner")
 
 
 def mail_per_role(mail: DataFrame, roles: DataFrame) -> DataFrame:

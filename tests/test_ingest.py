@@ -126,6 +126,10 @@ def test_malformed_utf8_is_replaced(spark):
         ("Thu, 31 Feb 2001 10:00:00 -0800 (PST)", 0),
         ("sometime last week", 0),
         ("Wed, 2 Jan 2002 09:26:29 -0800", 0),
+        ("Wed, 2 Jan 2002 09:26:29 +1900 (X)", 1009895189000),
+        ("Wed, 2 Jan 2002 09:26:29 -2400 (X)", 1010049989000),
+        ("Wed, 2 Jan 2002 09:26:29 +0099 (X)", 1009957649000),
+        ("Sat, 1 Jan 0000 00:00:00 +0000 (UTC)", 0),
         (None, 0),
     ],
 )
