@@ -85,7 +85,7 @@ def unfolded_headers(hlines) -> Column:
         ),
     )
     joined = F.array_join(marked, "")
-    return F.when(F.size(h) == 0, _empty_strings()).otherwise(F.split(F.substring(joined, 2, 1 << 30), "\n", -1))
+    return F.when(F.size(h) == 0, _empty_strings()).otherwise(F.split(F.substr(joined, F.lit(2)), "\n", -1))
 
 
 def header_entries(unfolded) -> Column:

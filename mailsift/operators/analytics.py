@@ -357,13 +357,15 @@ def attachment_type_summary(mail: DataFrame) -> DataFrame:
 
 
 def duplicate_messages(mail: DataFrame) -> DataFrame:
-    """Message-IDs carried by two or more rows, with their rows, mailboxes and distinct bodies."""
+    """Message-IDs carried by two or more rows, with their rows, mailboxes and distinct bodies.
+
+    Bodies are told apart by digest, so no body leaves its task."""
     mid = F.try_element_at(F.col("mailFields"), F.lit("Message-ID"))
     return (
-        mail.select(mid.alias("message_id"), mailbox().alias("_user"), "body")
+        mail.select(mid.alias("message_id"), mailbox().alias("_user"), F.sha2("body", 256).alias("_body"))
         .where(F.col("message_id").isNotNull())
         .groupBy("message_id")
-        .agg(_count().alias("copies"), F.count_distinct("_user").alias("mailboxes"), F.count_distinct("body").alias("bodies"))
+        .agg(_count().alias("copies"), F.count_distinct("_user").alias("mailboxes"), F.count_distinct("_body").alias("bodies"))
         .where(F.col("copies") >= 2)
     )
 

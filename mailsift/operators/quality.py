@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.schema import DEFAULT_FROM, MAIL_COLUMNS, PLAUSIBLE_DATE_CUTOFF_MS, USER_NAME
+from mailsift.session import stored
 
 DEFECTS = (
     "unknown_date",
@@ -16,61 +17,41 @@ DEFECTS = (
 )
 
 
-def _content_key():
-    """Columns that make two rows copies of one message: all but uuid, with the map as a
-    sorted list of entries so entry order does not matter."""
-    cols = []
-    for c in MAIL_COLUMNS:
-        if c == "uuid":
-            continue
-        if c == "mailFields":
-            cols.append(F.array_sort(F.map_entries("mailFields")).alias("_fields"))
-        else:
-            cols.append(F.col(c))
-    return cols
+def content_digest():
+    """Digest of all columns but uuid; the map's entries are sorted, so their order does not matter."""
+    fields = [F.array_sort(F.map_entries(c)).alias(c) if c == "mailFields" else F.col(c) for c in MAIL_COLUMNS if c != "uuid"]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
 
 
 def dedupe_mail(mail: DataFrame) -> DataFrame:
     """One row per group of copies (equal in every column but uuid): the smallest uuid.
 
-    Grouping on the content aggregates map-side, so a message copied many times collapses
-    to one partial row per task before the shuffle.
+    Digests that occur more than once are found first, from narrow rows. Only messages with
+    such a digest are grouped, and an even smaller part travels: one candidate per task and group.
     """
-    keyed = mail.select(*_content_key(), "uuid", "mailFields")
-    names = [c for c in keyed.columns if c not in ("uuid", "mailFields")]
-    grouped = keyed.groupBy(*names).agg(F.min("uuid").alias("uuid"), F.any_value("mailFields").alias("mailFields"))
-    return grouped.select(*MAIL_COLUMNS)
+    keyed = mail.withColumn("_digest", content_digest())
+    again = stored(keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest"), "copied-mail")
+    first = F.min_by(F.struct(*MAIL_COLUMNS), "uuid").alias("_first")
+    kept = keyed.join(again, "_digest", "left_semi").groupBy("_digest").agg(first).select("_first.*")
+    return keyed.join(again, "_digest", "left_anti").select(*MAIL_COLUMNS).unionAll(kept)
 
 
-def defect_flags(mail: DataFrame) -> DataFrame:
-    """Per row: uuid and the array of defects found."""
+def validate_mail_table(mail: DataFrame) -> DataFrame:
+    """One row per distinct (uuid, defect) found, from one pass grouped by uuid."""
     ms = F.col("dateUtcEpoch")
     has_box = F.coalesce(F.array_contains(F.map_keys("mailFields"), F.lit(USER_NAME)), F.lit(False))
-    null_required = F.col("uuid").isNull() | F.col("from").isNull() | ms.isNull() | F.col("subject").isNull() | F.col("body").isNull()
-    dup_counts = mail.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    flags = mail.select(
-        "uuid",
-        F.array_compact(
-            F.array(
-                F.when(ms == 0, F.lit("unknown_date")),
-                F.when((ms != 0) & (ms < F.lit(PLAUSIBLE_DATE_CUTOFF_MS)), F.lit("early_date")),
-                F.when(~has_box, F.lit("no_mailbox")),
-                F.when(F.col("from") == F.lit(DEFAULT_FROM), F.lit("default_sender")),
-                F.when(F.col("from") == F.lit(""), F.lit("empty_sender")),
-                F.when(null_required, F.lit("null_required")),
-            )
-        ).alias("_defects"),
-    )
-    joined = flags.join(dup_counts, "uuid", "left")
-    return joined.select(
-        "uuid",
-        F.when(F.col("_n").isNotNull(), F.array_append("_defects", F.lit("duplicate_uuid"))).otherwise(F.col("_defects")).alias("defects"),
-    )
-
-
-def validate_mail_table(mail: DataFrame) -> DataFrame:
-    """One row per distinct (uuid, defect) found."""
-    return defect_flags(mail).select("uuid", F.explode("defects").alias("defect")).distinct()
+    found = {
+        "unknown_date": ms == 0,
+        "early_date": (ms != 0) & (ms < F.lit(PLAUSIBLE_DATE_CUTOFF_MS)),
+        "no_mailbox": ~has_box,
+        "default_sender": F.col("from") == F.lit(DEFAULT_FROM),
+        "empty_sender": F.col("from") == F.lit(""),
+        "null_required": F.col("uuid").isNull() | F.col("from").isNull() | ms.isNull() | F.col("subject").isNull() | F.col("body").isNull(),
+    }
+    rows = mail.select("uuid", *[c.alias(name) for name, c in found.items()])
+    per_uuid = rows.groupBy("uuid").agg(F.count("uuid").alias("_n"), *[F.bool_or(name).alias(name) for name in found])
+    found = {name: F.col(name) for name in found} | {"duplicate_uuid": F.col("_n") > 1}
+    return per_uuid.select("uuid", F.explode(F.array_compact(F.array(*[F.when(found[d], F.lit(d)) for d in DEFECTS]))).alias("defect"))
 
 
 def defect_counts(defects: DataFrame) -> DataFrame:
