@@ -7,14 +7,15 @@ put their output in a fresh folder under the session's checkpoint location and r
 rows read back from it.
 """
 
-from datetime import datetime, timezone
+import secrets
+from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
 from mailsift.functions.dates import parse_date_header
 from mailsift.functions.messages import split_recipient_header
-from mailsift.operators import analytics, approx, graph, learning, replies, roles, text
-from mailsift.plans import ingest, maintenance, tables
+from mailsift.operators import analytics, approx, graph, learning, replies, roles, search, text
+from mailsift.plans import ingest, maintenance, production, pseudonyms, tables
 from mailsift.plans import roles as role_plans
 from mailsift.session import scratch_path, table_path
 from mailsift.sinks import mail_tables as mail_sinks
@@ -511,3 +512,25 @@ def body_topic_clusters(spark, d):
 
 def sent_folder_classifier(spark, d):
     return learning.sent_folder_classifier(_mail(spark, d))
+
+
+# ---- search and sharing ------------------------------------------------------------------
+
+SEARCHES = ["pipeline capacity outage", "credit limit exposure", "hotel"]
+PRODUCTION_TERMS = ["audit", "credit", "settlement"]
+
+
+def mail_search(spark, d):
+    return search.mail_search(_mail(spark, d), SEARCHES, 20)
+
+
+def legal_production_set(spark, d):
+    mail = spark.read.parquet(table_path(d, "mail_threads"))
+    return production.write_production_set(mail, PRODUCTION_TERMS, date(2001, 1, 1), date(2001, 7, 1), scratch_path(spark, "production-set"))
+
+
+def pseudonymised_archive(spark, d):
+    """The secret is the session's ``spark.mailsift.secret`` (Spark redacts such settings in its
+    logs); without one, pseudonyms are good for this run only."""
+    secret = spark.conf.get("spark.mailsift.secret", None) or secrets.token_hex(32)
+    return pseudonyms.write_pseudonymised(_mail(spark, d), secret, scratch_path(spark, "pseudonymised"))

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("mail_archive", "mail_files", "mail_json", "staff_lines", "role_lines")
+TABLES = ("mail_archive", "mail_files", "mail_json", "mail_threads", "staff_lines", "role_lines")
 
 
 def duck(folder):
