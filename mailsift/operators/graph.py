@@ -1,7 +1,7 @@
 """The who-writes-to-whom graph: edges, domain matrix, connected components and PageRank.
 
-Both iterative algorithms are DataFrame loops that cut lineage with ``checkpoint()`` into the
-session's checkpoint folder, so a lost executor recomputes at most one round.
+Both iterative algorithms are DataFrame loops that store every round in the session's checkpoint
+folder, so a lost executor recomputes at most one round.
 """
 
 import uuid
@@ -88,26 +88,30 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return component_roots(edges.select("sender", "recipient"), max_rounds).toDF("address", "component")
 
 
+#: Links of one sender that one task propagates at most, about.
+LINKS_PER_PIECE = 10_000
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
     """PageRank over sender to recipient edges weighted by messages; ranks sum to 1.
 
     Rank held by nodes without out-edges is spread evenly over all nodes. Power iteration
-    stops when no rank changes by more than ``tol / N`` in a round; the remaining error is
-    then a few times that, far inside one part in a million of the smallest rank.
-    Per round, the only values that reach the driver are two sums.
+    stops when no rank changes by more than the share ``tol`` of itself in a round, and raises
+    if ``max_rounds`` were not enough. Per round, the only values that reach the driver are two numbers.
 
     The links are written once as a table bucketed by source under the checkpoint folder, so
-    every round joins the ranks to them without moving the edge list again; only the
-    per-node ranks and contributions are shuffled.
+    every round joins the ranks to them without moving the edge list again. A busy sender's
+    links are split into pieces in buckets of their own, each joined by a copy of its rank.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w = edges.select(F.col("sender").alias("src"), F.col("recipient").alias("dst"), F.col("messages").cast("double").alias("w"))
-    out = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    shares = w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+    w = stored(edges.select(F.col("sender").alias("src"), F.col("recipient").alias("dst"), F.col("messages").cast("double").alias("w")), "pagerank-edges")
+    pieces = F.ceil(F.count(F.lit(1)) / LINKS_PER_PIECE).cast("int").alias("pieces")
+    out = stored(w.groupBy("src").agg(F.sum("w").alias("out_w"), pieces), "pagerank-senders")
+    shares = w.join(out, "src").select("src", F.pmod(F.xxhash64("dst"), F.col("pieces")).cast("int").alias("piece"), "dst", (F.col("w") / F.col("out_w")).alias("share"))
     links_table = f"mailsift_pagerank_links_{uuid.uuid4().hex[:12]}"
-    shares.write.bucketBy(parts, "src").option("path", scratch_path(spark, "pagerank-links")).saveAsTable(links_table)
+    shares.write.bucketBy(parts, "src", "piece").option("path", scratch_path(spark, "pagerank-links")).saveAsTable(links_table)
     try:
         return _power_iteration(spark, w, out, spark.table(links_table), damping, tol, max_rounds)
     finally:
@@ -116,37 +120,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
 
 
 def _power_iteration(spark, w, out, links, damping, tol, max_rounds):
-    """Rounds of rank propagation over ``links`` (src, dst, share), each checkpointed."""
+    """Rounds of rank propagation over ``links`` (src, piece, dst, share), each stored."""
     ids = w.select(F.col("src").alias("id")).union(w.select(F.col("dst").alias("id"))).distinct()
-    nodes = ids.join(out.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left").checkpoint()
+    nodes = stored(ids.join(out.select(F.col("src").alias("id"), "pieces"), "id", "left"), "pagerank-nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "address string, rank double")
-    ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
-    dangling = nodes.where(F.col("has_out").isNull()).count() / n
-    base = (1.0 - damping) / n
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    dangling = nodes.where(F.col("pieces").isNull()).count() / n
     for _ in range(max_rounds):
-        incoming = (
-            links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inc"))
-        )
-        spread = damping * dangling / n
-        nxt = (
-            ranks.select("id", "has_out", F.col("rank").alias("old"))
-            .join(incoming, "id", "left")
-            .select("id", "has_out", "old", (F.lit(base + spread) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank"))
-            .checkpoint()
-        )
+        sending = ranks.where("pieces is not null").select(F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "rank")
+        incoming = links.join(sending, ["src", "piece"]).groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("inc"))
+        base = (1.0 - damping) / n + damping * dangling / n
+        rank = (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank")
+        nxt = stored(ranks.withColumnRenamed("rank", "old").join(incoming, "id", "left").select("id", "pieces", "old", rank), "pagerank-round")
         stats = nxt.agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("pieces").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        ranks = nxt.drop("old")
-        dangling = stats["dangling"]
-        if stats["delta"] is not None and stats["delta"] < tol / n:
-            break
-    return ranks.select(F.col("id").alias("address"), "rank")
+        ranks, dangling = nxt.drop("old"), stats["dangling"]
+        if stats["delta"] < tol:
+            return ranks.select(F.col("id").alias("address"), "rank")
+    raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
 
 
 # ---- SQL statements of the results (DuckDB, over the stored tables as views) ----------------

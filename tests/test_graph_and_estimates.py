@@ -102,3 +102,20 @@ def test_estimates_within_bounds(spark, tables, scale):
         assert v in lengths
         lo, hi = lengths.index(v), len(lengths) - 1 - lengths[::-1].index(v)
         assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n
+
+
+def test_a_busy_sender_is_split_and_limits_are_errors(spark, monkeypatch):
+    star = [("hub", f"leaf{i:03d}", 1 + i % 3) for i in range(200)] + [(f"leaf{i:03d}", "hub", 1) for i in range(0, 200, 2)] + [("x", "y", 1)]
+    edges = spark.createDataFrame(star, "sender string, recipient string, messages long")
+    whole = {r.address: r.rank for r in graph.pagerank(edges).collect()}
+    monkeypatch.setattr(graph, "LINKS_PER_PIECE", 10)
+    split = {r.address: r.rank for r in graph.pagerank(edges).collect()}
+    assert set(split) == set(whole) and all(abs(split[a] - whole[a]) < 1e-9 for a in whole)
+    assert max(whole, key=whole.get) == "hub"
+    parts = {r.address: r.component for r in graph.connected_components(edges).collect()}
+    assert parts["leaf199"] == parts["hub"] == "hub" and parts["y"] == "x"
+    with pytest.raises(RuntimeError):
+        graph.pagerank(edges, max_rounds=2)
+    with pytest.raises(RuntimeError):
+        chain = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)], "sender string, recipient string")
+        graph.connected_components(chain, max_rounds=1)
