@@ -1,10 +1,11 @@
 """Maintenance jobs on a stored mail table: compaction, copies, defects, merges and upserts.
 
-Each job writes a complete new version with :mod:`mailsift.plans.tables` and commits it only
-after the write finished, so readers switch from one whole version to the next.
+Each job writes what changed with :mod:`mailsift.plans.tables` and commits it only after the write
+finished, so readers switch from one whole version to the next.
 """
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from mailsift.operators import quality
 from mailsift.plans import tables
 from mailsift.plans.ingest import mail_records
 from mailsift.schema import FILE_NAME, FOLDER_NAME, MAIL_COLUMNS, USER_NAME
+from mailsift.session import stored
 from mailsift.sinks.mail_tables import write_parquet
 from mailsift.sources import mail_tables as src
 
@@ -41,21 +43,20 @@ def compact_table(spark, table_root, num_files: int = None, file_bytes: int = CO
     ``num_files`` fixes the count; by default it follows the stored size, one file per
     ``file_bytes``, so the rewrite spreads over as many tasks as the table needs.
     """
+    base, locations = tables.snapshot(spark, table_root)
     if num_files is None:
-        num_files = max(1, -(-stored_bytes(spark, tables.current_version(spark, table_root)) // file_bytes))
+        num_files = max(1, -(-sum(stored_bytes(spark, x) for x in locations) // file_bytes))
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
-    current = tables.read_current(spark, table_root)
-    return tables.publish(spark, current, table_root, num_files=num_files)
+    return tables.publish(spark, tables.read_locations(spark, locations), table_root, base, num_files=num_files)
 
 
 def dedupe_table(spark, table_root) -> dict:
     """Keep one row per group of copies in a new version; report the copies removed."""
-    before, after = Observation("before"), Observation("after")
-    current = tables.read_current(spark, table_root).observe(before, _count().alias("rows"))
-    deduped = quality.dedupe_mail(current).observe(after, _count().alias("rows"))
-    tables.publish(spark, deduped, table_root)
-    report = {"rows": before.get["rows"], "kept": after.get["rows"]}
+    base, locations = tables.snapshot(spark, table_root)
+    current = tables.read_locations(spark, locations)
+    tables.publish(spark, quality.dedupe_mail(current), table_root, base)
+    report = {"rows": current.count(), "kept": tables.read_current(spark, table_root).count()}
     report["copies_removed"] = report["rows"] - report["kept"]
     log.info("dedupe report: %s", report)
     return report
@@ -74,27 +75,18 @@ def write_defects(mail: DataFrame, output, overwrite=False) -> dict:
 def merge_json_exports(spark, table_root, json_lines: DataFrame) -> dict:
     """Add exported mail to the table without duplicate records, keyed by uuid.
 
-    Rows of the table stay unchanged; a JSON row whose uuid is new is inserted once (one of
+    The table's files stay as they are and get one folder beside them. A JSON row whose uuid is new is inserted once (one of
     its repeats); rows whose uuid exists change nothing; rows without a uuid are skipped.
     """
-    current = tables.read_current(spark, table_root)
-    stats = Observation("json")
-    good = src.read_json_lines(json_lines).observe(
-        stats, _count().alias("rows"), F.count_if(F.col("uuid").isNull()).alias("null_uuid")
-    )
-    fresh = (
-        good.where(F.col("uuid").isNotNull())
-        .join(current.select("uuid"), "uuid", "left_anti")
-        .dropDuplicates(["uuid"])
-        .select(*MAIL_COLUMNS)
-    )
-    inserted = Observation("inserted")
-    merged = current.unionByName(fresh.observe(inserted, _count().alias("rows")))
-    tables.publish(spark, merged, table_root)
+    base, locations = tables.snapshot(spark, table_root)
+    good = stored(src.read_json_lines(json_lines), "json-rows")
+    known = tables.read_locations(spark, locations).select("uuid")
+    fresh = good.where(F.col("uuid").isNotNull()).join(known, "uuid", "left_anti").dropDuplicates(["uuid"]).select(*MAIL_COLUMNS)
+    added = tables.publish(spark, fresh, table_root, base, keep=locations)
     report = {
-        "json_rows": stats.get["rows"],
-        "inserted": inserted.get["rows"],
-        "skipped_null_uuid": stats.get["null_uuid"],
+        "json_rows": good.count(),
+        "inserted": spark.read.parquet(added).count(),
+        "skipped_null_uuid": good.where(F.col("uuid").isNull()).count(),
     }
     report["skipped_existing"] = report["json_rows"] - report["inserted"] - report["skipped_null_uuid"]
     log.info("merge report: %s", report)
@@ -113,20 +105,23 @@ def upsert_message_files(spark, table_root, files: DataFrame, root: str) -> dict
 
     The latest version of each updated key replaces the stored record or is inserted; stored
     records whose key is not updated stay as they are, uuid included; a rejected update
-    leaves the stored record alone.
+    leaves the stored record alone. Only data files that hold replaced records are rewritten;
+    the driver holds the names of the table's files.
     """
-    current = tables.read_current(spark, table_root).withColumn("_key", _file_key())
-    updates = mail_records(files, root).drop("path").withColumn("_key", _file_key())
-    kept = current.join(updates.select("_key"), "_key", "left_anti")
-    merged = kept.unionByName(updates).select(*MAIL_COLUMNS)
-    replaced = updates.join(current.select("_key"), "_key", "left_semi").count()
-    total_updates = updates.count()
-    tables.publish(spark, merged, table_root)
-    report = {
-        "inserted": total_updates - replaced,
-        "replaced": replaced,
-        "unchanged": current.count() - replaced,
-    }
+    base, locations = tables.snapshot(spark, table_root)
+    current = tables.read_locations(spark, locations)
+    updates = stored(mail_records(files, root).drop("path").withColumn("_key", _file_key()), "mail-updates")
+    keys = current.select(_file_key().alias("_key"), F.input_file_name().alias("_file"))
+    hit = stored(keys.join(updates.select("_key"), "_key", "left_semi").groupBy("_file").agg(_count().alias("n")), "files-to-rewrite")
+    replaced = {unquote(r["_file"]): r["n"] for r in hit.collect()}
+    untouched = [x for x in map(unquote, current.inputFiles()) if x not in replaced]
+    merged = updates
+    if replaced:
+        rewritten = tables.read_locations(spark, list(replaced)).withColumn("_key", _file_key())
+        merged = rewritten.join(updates.select("_key"), "_key", "left_anti").unionByName(updates)
+    tables.publish(spark, merged.select(*MAIL_COLUMNS), table_root, base, keep=untouched)
+    found = sum(replaced.values())
+    report = {"inserted": updates.count() - found, "replaced": found, "unchanged": current.count() - found}
     log.info("upsert report: %s", report)
     return report
 

@@ -1,9 +1,9 @@
-"""Maintained mail tables: a folder of complete versions plus commit files naming the current one.
+"""Maintained mail tables: a folder of data files plus numbered commits that name the current ones.
 
-Every change (compaction, merge, upsert, dedupe) writes a complete new version next to the
-old ones and then adds a small commit file that names it, so readers
-always see one whole version, never a mix, and the old version stays readable during the
-write. Nothing is deleted; old versions can be expired by the operator.
+A change writes new files next to the old ones and then adds a commit that lists which files and
+folders now make up the table, so readers always see one whole version. Nothing is deleted; files
+that no commit names any more can be expired by the operator. Commits are numbered: of two
+changes that started from the same version, the second fails instead of undoing the first.
 """
 
 import logging
@@ -12,12 +12,18 @@ import uuid as _uuid
 
 from pyspark.sql import DataFrame
 
+from mailsift.schema import MAIL_COLUMNS
 from mailsift.sinks.mail_tables import write_parquet
-from mailsift.sources.mail_tables import read_parquet
 
 log = logging.getLogger(__name__)
 
 COMMITS = "_commits"
+#: Last line of a commit; one without it is still being written.
+COMPLETE = "complete"
+
+
+class ConcurrentChange(RuntimeError):
+    """The table changed, or is changing, since this change started."""
 
 
 def _fs(spark, path):
@@ -26,62 +32,62 @@ def _fs(spark, path):
     return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def current_version(spark, table_root):
-    """Location of the current version (named by the latest commit file), or None."""
+def snapshot(spark, table_root) -> tuple[int, list[str]]:
+    """Number of the current version (0 if there is none) and the locations that make it up."""
     jvm, fs = _fs(spark, table_root)
     commits = jvm.org.apache.hadoop.fs.Path(f"{table_root}/{COMMITS}")
-    if not fs.exists(commits):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(commits) if not st.getPath().getName().startswith("."))
-    if not names:
-        return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{table_root}/{COMMITS}/{names[-1]}"))
+    names = [st.getPath().getName() for st in fs.listStatus(commits)] if fs.exists(commits) else []
+    number = max((int(n) for n in names if n.isdigit()), default=0)
+    if not number:
+        return 0, []
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{table_root}/{COMMITS}/{number:020d}"))
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
+        lines = bytes(stream.readAllBytes()).decode().split("\n")
     finally:
         stream.close()
-    name = name.strip()
-    return name if ("/" in name or ":" in name) else f"{table_root}/{name}"
+    if lines[-1] != COMPLETE:
+        raise ConcurrentChange(f"commit {number} of {table_root} is not complete; if its writer died, remove it")
+    return number, [x if "/" in x or ":" in x else f"{table_root}/{x}" for x in lines[:-1]]
+
+
+def read_locations(spark, locations) -> DataFrame:
+    return spark.read.parquet(*locations).select(*MAIL_COLUMNS)
 
 
 def read_current(spark, table_root) -> DataFrame:
-    location = current_version(spark, table_root)
-    if location is None:
+    _, locations = snapshot(spark, table_root)
+    if not locations:
         raise ValueError(f"no table at {table_root}")
-    return read_parquet(spark, [location])
+    return read_locations(spark, locations)
 
 
-def _commit(spark, table_root, name):
+def _commit(spark, table_root, base, locations):
     jvm, fs = _fs(spark, table_root)
-    Path = jvm.org.apache.hadoop.fs.Path
-    commit_name = f"{time.time_ns():020d}-{_uuid.uuid4().hex[:8]}"
-    staged = Path(f"{table_root}/{COMMITS}/.{commit_name}.tmp")
-    out = fs.create(staged, False)
     try:
-        out.write(bytearray(name.encode("utf-8")))
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_root}/{COMMITS}/{base + 1:020d}"), False)
+    except Exception as error:
+        if "AlreadyExists" in str(error) or "already exists" in str(error):
+            raise ConcurrentChange(f"{table_root} has changed since version {base}") from None
+        raise
+    try:
+        out.write(bytearray("\n".join([*locations, COMPLETE]).encode()))
     finally:
         out.close()
-    if not fs.rename(staged, Path(f"{table_root}/{COMMITS}/{commit_name}")):
-        raise IOError(f"could not commit {name} to {table_root}")
-    log.info("table %s now at version %s", table_root, name)
+    log.info("table %s now at version %d", table_root, base + 1)
 
 
 def adopt(spark, table_root, location) -> None:
     """Start a maintained table whose first version is an existing Parquet location."""
-    if current_version(spark, table_root) is not None:
+    if snapshot(spark, table_root)[0]:
         raise ValueError(f"a table already exists at {table_root}")
-    _commit(spark, table_root, location)
-
+    _commit(spark, table_root, 0, [location])
 
-def publish(spark, df: DataFrame, table_root, num_files=None) -> str:
-    """Write ``df`` as a new complete version, then commit it. Returns its location.
 
-    The commit is a new file in ``_commits`` whose name sorts after every earlier one; it
-    is written under a hidden name and renamed into place, so it appears whole or not at all.
-    """
+def publish(spark, df: DataFrame, table_root, base: int, keep=(), num_files=None) -> str:
+    """Write ``df`` to a new folder and commit it, with the locations to ``keep``, as the version
+    after ``base``. Returns the folder."""
     name = f"v-{time.time_ns():020d}-{_uuid.uuid4().hex[:8]}"
     location = f"{table_root}/{name}"
     write_parquet(df, location, overwrite=False, num_files=num_files)
-    _commit(spark, table_root, name)
+    _commit(spark, table_root, base, [*keep, name])
     return location

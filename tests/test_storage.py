@@ -123,9 +123,9 @@ def test_compaction_switches_whole_versions(spark, tables, tmp_path):
     folder = tables("odd")
     root = str(tmp_path / "t")
     versioned.adopt(spark, root, os.path.join(folder, "mail_archive.parquet"))
-    first = versioned.current_version(spark, root)
+    base, first = versioned.snapshot(spark, root)
     location = maintenance.compact_table(spark, root, 4)
-    assert versioned.current_version(spark, root) == location != first
+    assert versioned.snapshot(spark, root) == (base + 1, [location]) and first != [location]
     assert len(data_files(location, ".parquet")) <= 4
     assert bag(versioned.read_current(spark, root)) == bag(mail(spark, folder))
 
@@ -146,7 +146,9 @@ def test_merge_json(spark, tables, tmp_path):
     root = str(tmp_path / "t")
     versioned.adopt(spark, root, os.path.join(folder, "mail_archive.parquet"))
     lines = spark.read.parquet(os.path.join(folder, "mail_json.parquet"))
+    before = versioned.snapshot(spark, root)[1]
     report = maintenance.merge_json_exports(spark, root, lines)
+    assert versioned.snapshot(spark, root)[1][:-1] == before
     merged = versioned.read_current(spark, root)
     archive = mail(spark, folder)
     good = src.read_json_lines(lines)
@@ -215,3 +217,31 @@ def test_compaction_follows_stored_size(spark, tables, tmp_path):
     size = maintenance.stored_bytes(spark, os.path.join(folder, "mail_archive.parquet"))
     assert len(data_files(location, ".parquet")) == max(1, -(-size // (64 * 1024)))
     assert bag(versioned.read_current(spark, root)) == bag(mail(spark, folder))
+
+
+def test_of_two_changes_one_fails(spark, tables, tmp_path):
+    root = str(tmp_path / "t")
+    versioned.adopt(spark, root, os.path.join(tables("odd"), "mail_archive.parquet"))
+    base, locations = versioned.snapshot(spark, root)
+    rows = versioned.read_current(spark, root).limit(1)
+    versioned.publish(spark, rows, root, base, keep=locations)
+    with pytest.raises(versioned.ConcurrentChange):
+        versioned.publish(spark, rows, root, base)
+    assert versioned.read_current(spark, root).count() == mail(spark, tables("odd")).count() + 1
+
+
+def test_upsert_rewrites_only_files_with_replaced_records(spark, tmp_path):
+    # Made-up message files: one stored file per mailbox.
+    from mailsift.schema import RAW_FILE_SCHEMA
+
+    when = datetime(2001, 1, 1, tzinfo=timezone.utc)
+    files = lambda *names: spark.createDataFrame([(f"{ROOT}/{n}", when, 9, b"A: 1\n\nnew") for n in names], RAW_FILE_SCHEMA)
+    root = str(tmp_path / "t a")
+    versioned.adopt(spark, root, str(tmp_path / "first"))
+    ingest.mail_records(files("a/in/1.", "a/in/2."), ROOT).drop("path").coalesce(1).write.parquet(str(tmp_path / "first"))
+    ingest.mail_records(files("b/in/1."), ROOT).drop("path").coalesce(1).write.mode("append").parquet(str(tmp_path / "first"))
+    report = maintenance.upsert_message_files(spark, root, files("a/in/2.", "c/in/1."), ROOT)
+    assert report == {"inserted": 1, "replaced": 1, "unchanged": 2}
+    kept = versioned.snapshot(spark, root)[1][:-1]
+    assert len([k for k in kept if k.endswith(".parquet")]) >= 1 and versioned.read_current(spark, root).count() == 4
+    assert maintenance.upsert_message_files(spark, root, files("a/in/2.").limit(0), ROOT) == {"inserted": 0, "replaced": 0, "unchanged": 4}
