@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.dates import parse_date_header
 from mailsift.functions.messages import split_recipient_header
-from mailsift.operators import analytics, approx, graph, learning, replies, roles, search, text
+from mailsift.operators import analytics, approx, circles, graph, learning, replies, roles, search, text
 from mailsift.plans import ingest, maintenance, production, pseudonyms, tables
 from mailsift.plans import roles as role_plans
 from mailsift.session import scratch_path, table_path
@@ -520,6 +520,11 @@ SEARCHES = ["pipeline capacity outage", "credit limit exposure", "hotel"]
 PRODUCTION_TERMS = ["audit", "credit", "settlement"]
 
 
+def correspondent_circles(spark, d):
+    mail = spark.read.parquet(table_path(d, "mail_threads"))
+    return circles.correspondent_circles(graph.communication_edges(mail))
+
+
 def mail_search(spark, d):
     return search.mail_search(_mail(spark, d), SEARCHES, 20)
 
