@@ -125,7 +125,8 @@ def calibrate(model: LanguageModel, logits: np.ndarray, label: np.ndarray, lost:
     """Set the temperature of least log loss, then the threshold.
 
     The threshold rejects at most the share ``lost`` of rightly labelled held-back texts, and
-    never a score of one half or more.
+    no score of one half, or of one and a half times what guessing gives. So only texts
+    that hardly tell the languages apart are rejected.
     """
 
     def loss(t: float) -> float:
@@ -136,7 +137,8 @@ def calibrate(model: LanguageModel, logits: np.ndarray, label: np.ndarray, lost:
     model.temperature = min(np.geomspace(0.05, 20, 60), key=loss)
     p = model.probabilities(logits)
     right = p.max(axis=1)[p.argmax(axis=1) == label]
-    model.reject_below = min(0.5, float(np.quantile(right, lost))) if len(right) else 0.5
+    limit = min(0.5, 1.5 / len(model.languages))
+    model.reject_below = min(limit, float(np.quantile(right, lost))) if len(right) else limit
     return model
 
 

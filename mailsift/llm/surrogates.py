@@ -1,7 +1,7 @@
 """Replace personal data in texts with keyed surrogates of the same kind and format.
 
 Detected entities are mail addresses, phone numbers, IPv4 addresses, card and account numbers,
-access keys, and names after a form of address. A surrogate follows from a secret key and the
+access keys and passwords, and names after a form of address. A surrogate follows from a secret key and the
 entity's normal form alone, so one person keeps one surrogate across all texts, spellings and
 runs, while nobody without the key can undo it. Surrogates are checked over the whole corpus:
 no two entities share one, and none equals a real entity. Everything is DataFrame code.
@@ -23,6 +23,7 @@ PATTERNS = (
     rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     r"(?<![\p{L}\p{N}])AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])(?=[0-9a-fA-F]{0,31}\d)(?=[0-9a-fA-F]{0,31}[a-fA-F])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
+    r"(?<=(?i:password|passwd|secret|token) ?= ?\"?)[\p{L}\p{N}_-]{8,}+",
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
     r"(?<![\d.+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     r"(?<![\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,3}(?!\d)",
@@ -39,8 +40,8 @@ HEX = "0123456789abcdef"
 ATTEMPTS = 50
 
 
-#: What every entity has: a digit, an @, or a form of address. Most texts have none of them.
-TRACE = rf"[0-9@]|(?=[{''.join(sorted({x[0] for x in (*WOMEN, *MEN)}))}])(?:{'|'.join((*WOMEN, *MEN))})\.? \p{{Lu}}"
+#: What every entity has or follows: a digit, an @, a =, or a form of address. Most texts have none.
+TRACE = rf"[0-9@=]|(?=[{''.join(sorted({x[0] for x in (*WOMEN, *MEN)}))}])(?:{'|'.join((*WOMEN, *MEN))})\.? \p{{Lu}}"
 
 
 def may_hold_entity(text: Column) -> Column:
@@ -54,8 +55,8 @@ def _kind(entity: Column) -> Column:
         .when(entity.rlike(rf"^(?:{'|'.join(WOMEN)})\.? "), "woman")
         .when(entity.rlike(rf"^(?:{'|'.join(MEN)})\.? "), "man")
         .when(entity.rlike(r"^\d+(\.\d+){3}$"), "address")
-        .when(entity.rlike(r"^(AKIA|(?=.*[a-fA-F])[0-9a-fA-F]{32})"), "secret")
-        .when(entity.rlike("^[A-Z]{2}"), "account")
+        .when(entity.rlike(r"^[A-Z]{2}\d{2}(?: ?\d{4}){3}"), "account")
+        .when(entity.rlike(r"[\p{L}_]"), "secret")
         .when(entity.rlike(r"^\d(?:[ -]?\d){12}"), "card")
         .otherwise("phone")
     )
@@ -122,7 +123,8 @@ def _surrogate(key: str, kind: Column, normal: Column, attempt: Column) -> Colum
     octets = F.concat_ws(".", *[F.conv(F.substring(stream, i, 2), 16, 10) for i in (1, 3, 5, 7)])
     changed = _same_classes(normal, stream)
     inner = F.concat(F.substring(normal, 1, 1), F.substring(changed, F.lit(2), F.length(normal) - 2))
-    secret = F.when(normal.startswith("akia"), F.concat(F.lit("akia"), F.substring(changed, 5, 16))).otherwise(F.substring(F.concat(stream, stream), F.lit(1), F.length(normal)))
+    secret = F.when(normal.rlike("^akia[a-z0-9]{16}$"), F.concat(F.lit("akia"), F.substring(changed, 5, 16)))
+    secret = secret.when(normal.rlike("^[0-9a-f]{1,128}$"), F.substring(stream, F.lit(1), F.length(normal))).otherwise(changed)
     given = F.substring_index(normal, " ", 1)
     last = F.substring_index(normal, " ", -1)
     ending = F.when(kind == "woman", "a").otherwise("en")
