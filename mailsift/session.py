@@ -66,6 +66,20 @@ def stored(df, name):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BYTES_DEFAULT = 64 << 20
+
+
+def small_arrow_batches(spark):
+    """Let record batches for Python end at 8 MB, unless the session has its own limit.
+
+    A Python task holds a batch of texts and what it makes of them at once, twice over with the
+    copies on their way; at Spark's 64 MB that can be more than an executor leaves for Python.
+    """
+    if spark.conf.get(ARROW_BYTES).rstrip("b") == str(ARROW_BYTES_DEFAULT):
+        spark.conf.set(ARROW_BYTES, str(8 << 20))
+
+
 def table_path(tables_dir, name):
     """Location of a stored table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
