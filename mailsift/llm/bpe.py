@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.fragments import FragmentIds, load_tokenizer
+from mailsift.session import small_arrow_batches
 
 SPACE, STOPS = 0x20, b".,"
 
@@ -124,6 +125,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", i
     tokenizer file is read here, where the job starts, and travels with the tasks. Rows are
     independent, so no data moves between tasks and a lost task only repeats its own rows.
     """
+    small_arrow_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     kept = [F.col(f"docs.`{c}`") for c in docs.columns if c not in (ids, decoded)]

@@ -10,7 +10,8 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMORY_FRAGMENTS = 400_000
+#: Fragments remembered by one Python worker, about 250 bytes each.
+MEMORY_FRAGMENTS = 300_000
 #: Fragments longer than this many bytes are encoded each time instead of remembered.
 LONGEST_REMEMBERED = 64
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.session import small_arrow_batches
+
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
@@ -171,6 +173,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     gets the most likely learned language, and is rejected if its score is below the
     model's threshold. Existing columns of these names are replaced.
     """
+    small_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double>")

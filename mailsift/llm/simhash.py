@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.graph import component_roots
-from mailsift.session import stored
+from mailsift.session import small_arrow_batches, stored
 
 BITS = 64
 #: Fingerprints compared with one another at once.
@@ -173,6 +173,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, radius: int, id: str =
     fingerprint and links others, but names no group; a group of such rows alone has none.
     Only ids and fingerprints are shuffled. Equal fingerprints are one node of the graph.
     """
+    small_arrow_batches(docs.sparkSession)
     prints = stored(docs.select(F.col(id).alias("id"), fingerprints(F.col(text), shingle).alias("fingerprint")), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     first = stored(first, "distinct-fingerprints")

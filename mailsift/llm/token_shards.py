@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm import frames
 from mailsift.llm.word_bpe import WordEncoder
-from mailsift.session import stored
+from mailsift.session import small_arrow_batches, stored
 
 ENTRY = np.dtype([("doc", "<i8"), ("n_tokens", "<i8"), ("crc32", "<i8"), ("offset", "<i8"), ("length", "<i8")])
 NO_ID = -(2**63)
@@ -66,6 +66,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
     also spreads an id that many rows share. Texts move once, into order; ids go straight from
     the encoder into the files.
     """
+    small_arrow_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     rows = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
