@@ -97,9 +97,9 @@ def token_shard_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 nearest vectors of every twentieth vector; recall with this factor is above 0.99."""
+    """The 20 nearest vectors of every twentieth vector, searched exactly."""
     vectors = _table(spark, tables_dir, "embeddings")
-    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20, factor=4.0)
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,17 @@ def test_recall_on_stored_vectors(spark, tables):
     got = collected(queries.nearest_vectors(spark, tables("sf0.1")))
     hits = sum(len({i for i, _ in want[q]} & {i for i, _ in got[q]}) for q in want)
     assert set(got) == set(want) and hits >= 0.97 * 20 * len(want)
+
+
+def test_recall_on_vectors_of_mixed_length(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(6000, 32))
+    vectors *= (rng.lognormal(sigma=0.3, size=6000) / np.linalg.norm(vectors, axis=1))[:, None]
+    vectors[7] *= 5 / np.linalg.norm(vectors[7])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    want = {20 * i: set(best) for i, best in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist())}
+    got = collected(queries.nearest_vectors(spark, str(tmp_path)))
+    assert {q: {i for i, _ in found} for q, found in got.items()} == want
