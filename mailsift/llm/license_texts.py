@@ -1,4 +1,6 @@
-"""Texts of common short licences and the notices that apply longer ones."""
+"""Texts of common licences and the notices that apply them."""
+
+from importlib.resources import files
 
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
@@ -14,6 +16,41 @@ BSD_GRANT = """Redistribution and use in source and binary forms, with or withou
 
 BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
 
+APACHE_GRANT = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License."""
+
+APACHE_FOUNDATION = """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License."""
+
+APACHE_REST = """You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
+
+GPL_GRANT = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+
+GPL_2_ONLY = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."""
+
+GPL_WARRANTY = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""
+
+#: Where the notice says a copy of the licence can be had.
+GPL_COPIES = [
+    "You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.",
+    "You should have received a copy of the GNU General Public License along with this program; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+    "You should have received a copy of the GNU General Public License along with this program; if not, write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+]
+
+
+def _published(license: str, name: str, begin: str) -> list[tuple[str, str]]:
+    """A licence's file as published, and its terms alone: many copies leave out what is around them."""
+    text = files(__package__).joinpath("license_files", f"{name}.txt").read_text("utf-8")
+    end = "END OF TERMS AND CONDITIONS"
+    return [(license, text), (license, text[text.index(begin) : text.index(end)])]
+
+
+def _gpl_notices(license: str, grant: str) -> list[tuple[str, str]]:
+    return [(license, grant), *((license, f"{grant}\n\n{GPL_WARRANTY}\n\n{copy}") for copy in GPL_COPIES)]
+
+
 #: Licence identifier and text; a licence may have several texts.
 LICENSE_TEXTS = [
     (
@@ -37,6 +74,15 @@ The above copyright notice and this permission notice shall be included in all c
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("Apache-2.0", f"{APACHE_GRANT} {APACHE_REST}"),
+    ("Apache-2.0", f"{APACHE_GRANT}\n\n{APACHE_REST}"),
+    ("Apache-2.0", f"{APACHE_FOUNDATION} {APACHE_REST}"),
+    *_gpl_notices("GPL-2.0-only", GPL_2_ONLY),
+    *_gpl_notices("GPL-2.0-or-later", GPL_GRANT.format(2)),
+    *_gpl_notices("GPL-3.0-or-later", GPL_GRANT.format(3)),
+    *_published("Apache-2.0", "Apache-2.0", "TERMS AND CONDITIONS FOR USE"),
+    *_published("GPL-2.0-only", "GPL-2", "Preamble"),
+    *_published("GPL-3.0-only", "GPL-3", "Preamble"),
 ]
 
 #: Spellings that mean the same in a licence: written, and what it counts as.

@@ -2,8 +2,8 @@
 
 Licences are copied with other line breaks, capitals, punctuation, spellings and copyright lines.
 A canonical form drops those differences, and its digest is looked up in a table of known ones.
-What is looked up are a document's lines and its paragraphs; a licence of several paragraphs is
-found when all of them are. Everything is DataFrame code.
+What is looked up are a document's lines, its paragraphs and the whole of it; a licence is found
+when its whole text is one of these, or all its paragraphs are. Everything is DataFrame code.
 """
 
 from functools import reduce
@@ -14,8 +14,17 @@ from pyspark.sql import functions as F
 from mailsift.llm.license_texts import EQUIVALENT, LICENSE_TEXTS
 from mailsift.session import stored
 
-COPYRIGHT_LINE = r"(?im)^\W*(?:copyright\b|\(c\)|©|all rights reserved).*$"
-PARAGRAPH_END = r"\R\h*\R\s*"
+_YEAR = r"\b(?:19|20)\d\d\b"
+#: First words of licences and notices that may follow a copyright statement on its line.
+_OPENING = r"permission (?:is hereby|to use)|redistribution and use|(?:licensed|released) under|this program is free"
+#: Copyright statements, which have a year, a sign or a blank to fill in, after a licence's name or not.
+COPYRIGHT_STATEMENT = (
+    r"(?im)^[^\p{L}\p{N}\r\n]*(?:(?:the )?(?:mit|isc|bsd)\b[^\r\n]{0,40}?)?"
+    rf"(?:copyright\b(?:(?=\h*(?:\(c\)|[©<\[{{]))|(?=[^\r\n]*{_YEAR}))|(?:\(c\)|©)\h*(?:copyright\b|{_YEAR})|all rights reserved(?=[^\p{{L}}\p{{N}}\r\n]*$))"
+    rf"[^\r\n]*?(?=$|\b(?:{_OPENING})\b)"
+)
+#: A line without words, such as an empty one in a comment block, ends a paragraph.
+PARAGRAPH_END = r"\R[^\p{L}\p{N}\r\n]*\R"
 #: Largest table of known digests, in rows, that every executor gets a copy of.
 BROADCAST_ROWS = 100_000
 #: Equivalent spellings change a text's length by less than this factor.
@@ -37,13 +46,17 @@ def _digest(plain: Column) -> Column:
     return F.md5(reduce(lambda text, pair: F.replace(text, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, F.concat(plain, F.lit(" "))))
 
 
-def _paragraphs(text: Column) -> Column:
-    return F.split(F.regexp_replace(text, COPYRIGHT_LINE, ""), PARAGRAPH_END)
+def _unclaimed(text: Column) -> Column:
+    """A text with blank lines in place of copyright statements."""
+    return F.regexp_replace(text, COPYRIGHT_STATEMENT, "\n")
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
-    """(digest, found): what each paragraph's digest belongs to, as structs (license, text, parts)."""
-    texts = licenses.select("license", F.md5("text").alias("of"), F.explode(_paragraphs(F.col("text"))).alias("part")).select("license", "of", _plain(F.col("part")).alias("plain"))
+    """(license, of, digest, length, parts): digests of each text's paragraphs, and of the whole text as one part."""
+    cleaned = licenses.select("license", F.md5("text").alias("of"), _unclaimed(F.col("text")).alias("text"))
+    paragraphs = cleaned.select("license", "of", F.explode(F.split("text", PARAGRAPH_END)).alias("part"))
+    whole = cleaned.select("license", F.concat("of", F.lit(" whole")).alias("of"), F.col("text").alias("part"))
+    texts = paragraphs.union(whole).select("license", "of", _plain(F.col("part")).alias("plain"))
     parts = texts.where("plain <> ''").select("license", "of", _digest(F.col("plain")).alias("digest"), F.length("plain").alias("length")).distinct()
     counts = parts.groupBy("license", "of").agg(F.count(F.lit(1)).alias("parts"))
     return parts.join(counts, ["license", "of"])
@@ -58,8 +71,8 @@ def scan(docs: DataFrame, licenses: DataFrame, id: str = "doc_id", text: str = "
     known = stored(license_digests(licenses), "license-digests")
     low, high, parts = known.agg(F.min("length"), F.max("length"), F.count(F.lit(1))).first()
     key = [F.col(id).alias("doc"), F.xxhash64(text).alias("print")]
-    lines = F.split(F.col(text), r"\R")
-    units = docs.select(*key, F.explode(F.concat(lines, _paragraphs(F.col(text)))).alias("unit")).select("doc", "print", _plain(F.col("unit")).alias("plain"))
+    units = F.concat(F.split("cleaned", r"\R"), F.split("cleaned", PARAGRAPH_END), F.array("cleaned"))
+    units = docs.select(*key, _unclaimed(F.col(text)).alias("cleaned")).select("doc", "print", F.explode(units).alias("unit")).select("doc", "print", _plain(F.col("unit")).alias("plain"))
     # No other text can be as long as a known one; the spellings are settled for the rest only.
     near = units.where(F.length("plain").between(int((low or 0) / SLACK), int((high or 0) * SLACK))).where("plain <> ''")
     digests = known.select("digest", "license", "of", "parts")

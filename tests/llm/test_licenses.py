@@ -1,5 +1,8 @@
 """Licence texts in other guises, among other text, and look-alikes."""
 
+import textwrap
+from importlib.resources import files
+
 from mailsift.llm import licenses, queries
 from mailsift.llm.license_texts import LICENSE_TEXTS
 
@@ -28,6 +31,33 @@ def test_guises_and_look_alikes(spark):
     assert found(spark, texts) == [["MIT"], ["MIT"], ["BSD-2-Clause", "BSD-3-Clause"], ["Apache-2.0"], [], [], [], [], [], []]
 
 
+def test_usual_layouts(spark):
+    text = {name: next(t for n, t in LICENSE_TEXTS if n == name) for name in ("MIT", "BSD-3-Clause", "ISC")}
+    one_line = " ".join(text["MIT"].split())
+    wrap = lambda t, mark="": "\n".join(mark + line for p in t.split("\n\n") for line in [*textwrap.wrap(p, 72), ""])
+    apache = next(t for n, t in LICENSE_TEXTS if t.startswith("Licensed under the Apache License, Version 2.0 (the"))
+    gpl = next(t for n, t in LICENSE_TEXTS if n == "GPL-3.0-or-later" and "hope" in t).replace("software;", "software:")
+    published = {n: files("mailsift.llm").joinpath("license_files", f"{n}.txt").read_text() for n in ("Apache-2.0", "GPL-2", "GPL-3")}
+    isc = text["ISC"].replace("that the above copyright", "that the above\ncopyright")
+    cases = [
+        (one_line, ["MIT"]),
+        (f"some code\n{one_line}\nmore code", ["MIT"]),
+        (f"MIT License Copyright (c) 2020 Made Up {one_line}", ["MIT"]),
+        ("MIT License\nCopyright (c) 2020 Made Up\n" + wrap(text["MIT"]).replace("\n\n", "\n"), ["MIT"]),
+        (" ".join(text["BSD-3-Clause"].split()), ["BSD-3-Clause"]),
+        ("/*\n * Copyright 2020 Made Up\n *\n" + wrap(text["BSD-3-Clause"], " * ") + "\n */\nint x;", ["BSD-2-Clause", "BSD-3-Clause"]),
+        ("# (c) 2020 Made Up\n#\n" + wrap(text["MIT"], "# ") + "\n\nx = 1", ["MIT"]),
+        (f"Copyright (c) 2020 Made Up\n\n{isc}", ["ISC"]),
+        ("#\n" + wrap(apache, "# "), ["Apache-2.0"]),
+        ("/*\n" + wrap(gpl, " * ") + "\n */", ["GPL-3.0-or-later"]),
+        (published["Apache-2.0"], ["Apache-2.0"]),
+        (published["GPL-2"].partition("How to Apply")[0], ["GPL-2.0-only"]),
+        (published["GPL-3"].partition("How to Apply")[0], ["GPL-3.0-only"]),
+        (" ".join(published["Apache-2.0"].partition("END OF TERMS")[0].partition("licenses/\n")[2].split()), ["Apache-2.0"]),
+    ]
+    assert found(spark, [t for t, _ in cases]) == [names for _, names in cases]
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     known = licenses.known_licenses(spark)
     docs = spark.createDataFrame([(None, "Licensed under CC BY 4.0."), (None, "nothing"), (1, "Licensed under CC BY 4.0."), (1, "Licensed under CC BY 4.0.")], "doc_id long, text string")
