@@ -16,8 +16,8 @@ from mailsift.session import stored
 
 #: Rows that one window sorts, about; more rows are spread over more windows.
 ROWS_AT_ONCE = 100_000
-#: Rounds stop when the number of links inside shards grows by less than this share.
-SETTLED = 0.001
+#: Rounds stop after so many in a row that leave texts in no fewer pieces.
+PATIENCE = 2
 
 
 def _by_shard(values: list[int], shard: Column) -> Column:
@@ -34,25 +34,22 @@ def _spread(amount: int, shards: int) -> int:
     return 1 + amount // (shards * ROWS_AT_ONCE)
 
 
-def _links_inside(state: DataFrame) -> float:
-    return state.agg(F.sum(F.col("n") * (F.col("n") - 1.0) / 2)).first()[0] or 0.0
-
-
 def _propagate(state: DataFrame, shards: int, quota: int, spread: int) -> DataFrame:
     """One round over ``state`` (text, shard, n): minorities move to their text's home shard.
 
     The home is where most copies are, among shards with room if there are any. A text too
-    frequent for one shard has as many homes as it fills. Moves into a shard are accepted in
-    order until its room is used up; the room is dealt evenly over ``spread`` windows.
+    frequent for one shard has as many homes as it fills. Moves into a shard are accepted until
+    its room is used up, those of rare texts first, so that a very frequent one does not keep
+    many others apart; the room is dealt evenly over ``spread`` windows.
     """
     room = [max(0, quota - x) // spread for x in _loads(state, shards, "n")]
     copies = Window.partitionBy("text")
     best = copies.orderBy((_by_shard(room, F.col("shard")) > 0).desc(), F.col("n").desc(), F.xxhash64("text", "shard"))
-    ranked = state.withColumns({"place": F.row_number().over(best) - 1, "homes": F.ceil(F.sum("n").over(copies) / quota)})
+    ranked = state.withColumns({"place": F.row_number().over(best) - 1, "all": F.sum("n").over(copies)}).withColumn("homes", F.ceil(F.col("all") / quota))
     places = F.array_sort(F.collect_list(F.struct("place", "shard")).over(copies))
     ranked = ranked.withColumn("home", F.element_at(places, (F.col("place") % F.col("homes") + 1).cast("int"))["shard"])
     moving = F.when(F.col("home") != F.col("shard"), F.col("n")).otherwise(0)
-    queue = Window.partitionBy("home", F.pmod(F.xxhash64("text"), F.lit(spread))).orderBy("text", "shard")
+    queue = Window.partitionBy("home", F.pmod(F.xxhash64("text"), F.lit(spread))).orderBy("all", "text", "shard")
     before = F.sum("moving").over(queue) - F.col("moving")
     taken = F.greatest(F.lit(0), F.least(F.col("moving"), _by_shard(room, F.col("home")) - before))
     moved = ranked.withColumn("moving", moving).withColumn("taken", taken)
@@ -68,16 +65,15 @@ def _settled(rows: DataFrame, shards: int, quota: int) -> DataFrame:
     copies = Window.partitionBy("text")
     counted = rows.groupBy("text", "shard").agg(F.count(F.lit(1)).alias("n")).withColumn("all", F.sum("n").over(copies))
     state = stored(counted.where("all > 1").drop("all"), "linked-texts")
-    spread = _spread(state.count(), shards)
-    inside = _links_inside(state)
-    while True:
-        moved = stored(_propagate(state, shards, quota, spread), "linked-texts")
-        more = _links_inside(moved)
-        if more > inside:
-            state = moved
-        if more <= inside * (1 + SETTLED):
-            break
-        inside = more
+    linked = state.count()
+    spread = _spread(linked, shards)
+    latest, pieces, idle = state, linked, 0
+    while idle < PATIENCE:
+        latest = stored(_propagate(latest, shards, quota, spread), "linked-texts")
+        left = latest.count()
+        idle = 0 if left < pieces else idle + 1
+        if left <= pieces:
+            state, pieces = latest, left
     running = state.withColumn("upto", F.sum("n").over(copies.orderBy("shard")))
     return stored(running.groupBy("text").agg(F.max("upto").alias("copies"), F.array_sort(F.collect_list(F.struct("upto", "shard"))).alias("parts")), "homes")
 

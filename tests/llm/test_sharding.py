@@ -40,6 +40,15 @@ def test_copies_meet_and_counts_stay_even(spark, monkeypatch, at_once):
     assert len([n for n in where[zlib.crc32(b"hot")].values() if n > 20]) <= 7
 
 
+def test_a_very_frequent_text_does_not_keep_others_apart(spark):
+    texts = ["hot"] * 7000 + [f"group {i // 3}" for i in range(9000)] + [f"single {i}" for i in range(4000)]
+    got = sharding.balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 40).collect()
+    check_even(got, 40)
+    where = shards_of_texts(got)
+    apart = sum(len(where[zlib.crc32(f"group {i}".encode())]) > 1 for i in range(3000))
+    assert apart < 0.03 * 3000, apart
+
+
 def test_few_rows_equal_rows_and_empty_table(spark):
     same = spark.createDataFrame([(1, "a")] * 25, "doc_id long, text string")
     got = sharding.balanced_shards(same, 4).collect()
