@@ -38,6 +38,8 @@ VOWELS, CYRILLIC_VOWELS = "aeioaeioaeioaeio", "аеиоаеиоаеиоаеио"
 HEX = "0123456789abcdef"
 #: Rounds of new surrogates for clashing entities before giving up.
 ATTEMPTS = 50
+#: Surrogates of addresses and names grow each time so many rounds have passed.
+LONGER_AFTER = 2
 
 
 #: What every entity has or follows: a digit, an @, a =, or a form of address. Most texts have none.
@@ -101,25 +103,30 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - F.aggregate(doubled, F.lit(0), lambda a, x: a + x) % 10) % 10).cast("string")
 
 
-def _name(word: Column, stream: Column, ending: Column) -> Column:
-    """A speakable name of three syllables in the word's script, with the gender's ending."""
+def _name(word: Column, stream: Column, ending: Column, more: Column) -> Column:
+    """A speakable name of three and ``more`` syllables in the word's script, with the gender's ending."""
     cyrillic = word.rlike(r"\p{IsCyrillic}")
 
-    def letter(i: int, latin: str, other: str) -> Column:
-        h = F.substring(stream, i, 1)
+    def letter(h: Column, latin: str, other: str) -> Column:
         return F.when(cyrillic, F.translate(h, HEX, other)).otherwise(F.translate(h, HEX, latin))
 
-    letters = [letter(i + 1, VOWELS if i % 2 else LETTERS, CYRILLIC_VOWELS if i % 2 else CYRILLIC) for i in range(5)]
-    return F.concat(*letters, F.when(cyrillic, F.translate(ending, "aen", "аен")).otherwise(ending))
+    letters = [letter(F.substring(stream, i + 1, 1), VOWELS if i % 2 else LETTERS, CYRILLIC_VOWELS if i % 2 else CYRILLIC) for i in range(5)]
+    added = _characters(F.substring(stream, F.lit(6), 2 * more), lambda h, i: F.when(i % 2 == 0, letter(h, VOWELS, CYRILLIC_VOWELS)).otherwise(letter(h, LETTERS, CYRILLIC)))
+    return F.concat(*letters, added, F.when(cyrillic, F.translate(ending, "aen", "аен")).otherwise(ending))
 
 
 def _surrogate(key: str, kind: Column, normal: Column, attempt: Column) -> Column:
-    """The normal form of an entity's surrogate."""
+    """The normal form of an entity's surrogate.
+
+    Later attempts add letters to addresses and syllables to names, so these never run out.
+    """
     stream = _stream(key, attempt, kind, normal)
+    more = F.floor(attempt / LONGER_AFTER).cast("int")
+    letters = F.translate(F.substring(_stream(key, attempt, F.lit("more"), normal), F.lit(1), more), HEX, LETTERS)
     domain = F.substring_index(normal, "@", -1)
     top = F.substring_index(domain, ".", -1)
     host = F.substring(domain, F.lit(1), F.length(domain) - F.length(top))
-    email = F.concat(_same_classes(F.substring_index(normal, "@", 1), stream), F.lit("@"), _same_classes(host, _stream(key, F.lit(0), F.lit("domain"), domain)), top)
+    email = F.concat(_same_classes(F.substring_index(normal, "@", 1), stream), letters, F.lit("@"), _same_classes(host, _stream(key, F.lit(0), F.lit("domain"), domain)), top)
     octets = F.concat_ws(".", *[F.conv(F.substring(stream, i, 2), 16, 10) for i in (1, 3, 5, 7)])
     changed = _same_classes(normal, stream)
     inner = F.concat(F.substring(normal, 1, 1), F.substring(changed, F.lit(2), F.length(normal) - 2))
@@ -128,8 +135,8 @@ def _surrogate(key: str, kind: Column, normal: Column, attempt: Column) -> Colum
     given = F.substring_index(normal, " ", 1)
     last = F.substring_index(normal, " ", -1)
     ending = F.when(kind == "woman", "a").otherwise("en")
-    first = F.when(normal.contains(" "), _name(given, _stream(key, attempt, kind, given), ending))
-    name = F.concat_ws(" ", first, _name(last, _stream(key, attempt, F.lit("family"), last), ending))
+    first = F.when(normal.contains(" "), _name(given, _stream(key, attempt, kind, given), ending, more))
+    name = F.concat_ws(" ", first, _name(last, _stream(key, attempt, F.lit("family"), last), ending, more))
     return (
         F.when(kind == "email", email)
         .when(kind == "address", octets)
