@@ -1,7 +1,7 @@
 """Replace personal data in texts with keyed surrogates of the same kind and format.
 
 Detected entities are mail addresses, phone numbers, IPv4 addresses, card and account numbers,
-access keys and passwords, and names after a form of address. A surrogate follows from a secret key and the
+access keys and passwords, and names after a form of address, a title or another cue. A surrogate follows from a secret key and the
 entity's normal form alone, so one person keeps one surrogate across all texts, spellings and
 runs, while nobody without the key can undo it. Surrogates are checked over the whole corpus:
 no two entities share one, and none equals a real entity. Everything is DataFrame code.
@@ -15,6 +15,11 @@ from mailsift.session import stored
 #: Forms of address that tell a person's gender.
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña", "Госпожа")
 MEN = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Don", "Господин")
+#: Titles and other cues that a name follows, whatever the gender.
+ANYONE = ("Dr", "Prof", "Professor", "Doctor", "My name is", "my name is", "Name:", "Signed by", "signed by")
+_CUES = "|".join(sorted((*WOMEN, *MEN, *ANYONE), key=len, reverse=True))
+#: What stands before a name: a cue, and forms of address and academic titles after it.
+BEFORE_NAME = rf"(?:{_CUES})\.? (?:(?:Mrs|Mr|Ms|Dr|Prof)\.? )*+"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: One alternative per kind of entity; the first that matches at a place counts.
@@ -23,13 +28,15 @@ PATTERNS = (
     rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     r"(?<![\p{L}\p{N}])AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])(?=[0-9a-fA-F]{0,31}\d)(?=[0-9a-fA-F]{0,31}[a-fA-F])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
-    r"(?<=(?i:password|passwd|secret|token) ?= ?\"?)[\p{L}\p{N}_-]{8,}+",
-    r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
+    r"(?<=(?i:password|passwd|secret|token)\"? ?[=:] ?\"?)[\p{L}\p{N}_-]{8,}+",
+    r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?=(?:[A-Z ]*\d){6}) ?[A-Z0-9]{4}(?:[A-Z0-9]{4}| (?=[A-Z]{0,3}\d|[A-Z]{4} [A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: ?\d[A-Z0-9]{0,2})?(?![\p{L}\p{N}])",
     r"(?<![\d.+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     r"(?<![\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,3}(?!\d)",
     r"(?<![\p{N}(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     r"(?<![\p{L}\p{N}-])\d{3}-(?:\d{3}-\d{4}|\d{2}-\d{4})(?![\p{L}\p{N}-])",
-    rf"(?<!\p{{L}})(?:{'|'.join(sorted((*WOMEN, *MEN), key=len, reverse=True))})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?+",
+    r"(?<![\p{L}\p{N}.+-])(?=0(?:[ .-]?\d){8,10}(?![ .-]?\d))0\d{1,4}(?<gap>[ .-])\d{2,8}(?:\k<gap>\d{2,4}){0,4}(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}.-])[2-9]\d{2}(?<dot>[. ])\d{3}\k<dot>\d{4}(?![\p{L}\p{N}])",
+    rf"(?<!\p{{L}}){BEFORE_NAME}\p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?+",
 )
 ENTITY = "|".join(PATTERNS)
 
@@ -42,8 +49,8 @@ ATTEMPTS = 50
 LONGER_AFTER = 2
 
 
-#: What every entity has or follows: a digit, an @, a =, or a form of address. Most texts have none.
-TRACE = rf"[0-9@=]|(?=[{''.join(sorted({x[0] for x in (*WOMEN, *MEN)}))}])(?:{'|'.join((*WOMEN, *MEN))})\.? \p{{Lu}}"
+#: What every entity has or follows: a digit, an @, a = or :, or a cue for names. Most texts have none.
+TRACE = rf"[0-9@=:]|(?=[{''.join(sorted({x[0] for x in (*WOMEN, *MEN, *ANYONE)}))}])(?:{_CUES})\.? \p{{Lu}}"
 
 
 def may_hold_entity(text: Column) -> Column:
@@ -56,8 +63,9 @@ def _kind(entity: Column) -> Column:
         F.when(entity.contains("@"), "email")
         .when(entity.rlike(rf"^(?:{'|'.join(WOMEN)})\.? "), "woman")
         .when(entity.rlike(rf"^(?:{'|'.join(MEN)})\.? "), "man")
+        .when(entity.rlike(rf"^(?:{'|'.join(ANYONE)})\.? "), "person")
         .when(entity.rlike(r"^\d+(\.\d+){3}$"), "address")
-        .when(entity.rlike(r"^[A-Z]{2}\d{2}(?: ?\d{4}){3}"), "account")
+        .when(entity.rlike(r"^[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,}(?: ?[A-Z0-9]{1,3})?$"), "account")
         .when(entity.rlike(r"[\p{L}_]"), "secret")
         .when(entity.rlike(r"^\d(?:[ -]?\d){12}"), "card")
         .otherwise("phone")
@@ -68,7 +76,7 @@ def _normal(kind: Column, entity: Column) -> Column:
     """What the spellings of one entity have in common."""
     return (
         F.when(kind.isin("card", "phone", "account"), F.regexp_replace(entity, "[^A-Z0-9]", ""))
-        .when(kind.isin("woman", "man"), F.lower(F.regexp_replace(entity, r"^\p{L}+\.? ", "")))
+        .when(kind.isin("woman", "man", "person"), F.lower(F.regexp_replace(entity, f"^{BEFORE_NAME}", "")))
         .otherwise(F.lower(entity))
     )
 
@@ -134,7 +142,7 @@ def _surrogate(key: str, kind: Column, normal: Column, attempt: Column) -> Colum
     secret = secret.when(normal.rlike("^[0-9a-f]{1,128}$"), F.substring(stream, F.lit(1), F.length(normal))).otherwise(changed)
     given = F.substring_index(normal, " ", 1)
     last = F.substring_index(normal, " ", -1)
-    ending = F.when(kind == "woman", "a").otherwise("en")
+    ending = F.when(kind == "woman", "a").when(kind == "man", "en").otherwise("e")
     first = F.when(normal.contains(" "), _name(given, _stream(key, attempt, kind, given), ending, more))
     name = F.concat_ws(" ", first, _name(last, _stream(key, attempt, F.lit("family"), last), ending, more))
     return (
@@ -142,7 +150,7 @@ def _surrogate(key: str, kind: Column, normal: Column, attempt: Column) -> Colum
         .when(kind == "address", octets)
         .when(kind == "card", F.concat(inner, _check_digit(inner)))
         .when(kind == "phone", F.concat(F.substring(normal, 1, 1), F.substring(changed, F.lit(2), F.length(normal))))
-        .when(kind == "account", F.concat(F.substring(normal, 1, 2), F.substring(changed, F.lit(3), F.length(normal))))
+        .when(kind == "account", F.concat(F.substring(normal, 1, 2), F.upper(F.substring(changed, F.lit(3), F.length(normal)))))
         .when(kind == "secret", secret)
         .otherwise(name)
     )
@@ -157,7 +165,7 @@ def _written_like(kind: Column, entity: Column, surrogate: Column) -> Column:
 
     return (
         F.when(kind.isin("card", "phone", "account"), _characters(entity, place))
-        .when(kind.isin("woman", "man"), F.concat(F.regexp_extract(entity, r"^\p{L}+\.? ", 0), F.initcap(surrogate)))
+        .when(kind.isin("woman", "man", "person"), F.concat(F.regexp_extract(entity, f"^{BEFORE_NAME}", 0), F.initcap(surrogate)))
         .when(entity == F.upper(entity), F.upper(surrogate))
         .otherwise(surrogate)
     )
