@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, decontamination, language, licenses, neighbours, sharding, simhash, surrogates, token_shards, warc
+from mailsift.llm import bpe, decontamination, language, licenses, neighbours, sentence_pieces, sharding, simhash, surrogates, token_shards, warc
 from mailsift.session import scratch_path, table_path
 
 
@@ -30,16 +30,24 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length and digest of every document's token ids, and the digest of the text they decode to."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     coded = bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return _digests(coded, ",")
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for SentencePiece ids, with an end id after each document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return _digests(sentence_pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model")), " ")
+
+
+def _digests(coded: DataFrame, separator: str) -> DataFrame:
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), separator), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 
-
-
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, by a model that has not seen one document in five.
 
