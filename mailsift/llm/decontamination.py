@@ -79,7 +79,7 @@ def overlap(docs: DataFrame, items: DataFrame, size: int = 10, id: str = "doc_id
     """Per row of ``docs``: its id, a text hash ``print``, ``n_words``, ``n_hit`` and the sorted ``items`` found.
 
     ``n_hit`` counts the words that lie in any occurrence of a window. Rows without text have no
-    words. Equal rows get equal results, and a missing id changes nothing. An empty table on
+    words. Items without an id count among the hits but are not named. Equal rows get equal results, and a missing id changes nothing. An empty table on
     either side gives no hits.
     """
     found = stored(occurrences(docs, items, size, id, text), "benchmark-occurrences")
@@ -88,7 +88,7 @@ def overlap(docs: DataFrame, items: DataFrame, size: int = 10, id: str = "doc_id
     new = F.greatest(F.col("end") - F.greatest("start", F.coalesce(before, F.lit(0))), F.lit(0))
     hit = found.select("doc", "print", "start", "end").distinct().withColumn("new", new).groupBy("doc", "print").agg(F.sum("new").alias("n_hit"))
     named = found.select("doc", "print", F.explode("items").alias("item")).distinct().groupBy("doc", "print").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    result = stored(hit.join(named, hit["doc"].eqNullSafe(named["doc"]) & (hit["print"] == named["print"])).select(hit["doc"], hit["print"], "n_hit", "items"), "benchmark-overlap")
+    result = stored(hit.join(named, hit["doc"].eqNullSafe(named["doc"]) & (hit["print"] == named["print"]), "left").select(hit["doc"], hit["print"], "n_hit", "items"), "benchmark-overlap")
     rows = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_print"), F.size(words(F.col(text))).cast("long").alias("n_words"))
     both = rows.join(result, F.col("_id").eqNullSafe(F.col("doc")) & (F.col("_print") == F.col("print")), "left")
     return both.select(F.col("_id").alias(id), F.col("_print").alias("print"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array()).alias("items"))

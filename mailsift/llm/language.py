@@ -85,10 +85,10 @@ def train(texts: list[str], languages: list[str], dimensions: int = 16, epochs:
     """Learn a model from labelled texts; every fifth text (in shuffled order) calibrates it.
 
     With one language, or fewer than ten texts, nothing can be held back and all texts count
-    for both purposes.
+    for both purposes. Without texts the model knows no language, and rejects everything.
     """
     if not texts:
-        raise ValueError("language identification needs labelled texts to learn from")
+        return LanguageModel([], np.empty((BUCKETS, 0), np.float32), np.empty(0, np.float32))
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
     label = np.array([names.index(x) for x in languages])
@@ -162,14 +162,18 @@ def labelled_sample(docs: DataFrame, text: str, lang: str, per_language: int) ->
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 500) -> LanguageModel:
-    """A model learned from the labelled rows of ``docs``; rows without label or letters are left out."""
+    """A model learned from the labelled rows of ``docs``; rows without label or letters are left out.
+
+    Without such rows the model knows no language, and rejects everything.
+    """
     return train(*labelled_sample(docs, text, lang, per_language))
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``lang_rejected``.
 
-    A text that is null or has no letter gets ``und``, score 0, and is rejected; any other
+    A text that is null or has no letter gets ``und``, score 0, and is rejected, as does every
+    text if the model knows no language; any other
     gets the most likely learned language, and is rejected if its score is below the
     model's threshold. Existing columns of these names are replaced.
     """
@@ -181,7 +185,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
         m = shared.value
         names, scores = [], []
         for t in texts.cast(pa.binary()):
-            p = m.probabilities(m.logits(np.frombuffer(t.as_buffer(), np.uint8))) if t.is_valid and len(t.as_buffer()) else None
+            p = m.probabilities(m.logits(np.frombuffer(t.as_buffer(), np.uint8))) if m.languages and t.is_valid and len(t.as_buffer()) else None
             names.append(UNDETERMINED if p is None else m.languages[int(p.argmax())])
             scores.append(0.0 if p is None else float(p.max()))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])

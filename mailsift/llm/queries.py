@@ -94,7 +94,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     warc.write_archives(_table(spark, tables_dir, "pages"), path)
     read = warc.read_archives(spark, path, payloads=False)
-    return read.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+    return read.select(F.col("id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 
 def token_shard_index(spark: SparkSession, tables_dir: str) -> DataFrame:

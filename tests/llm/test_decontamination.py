@@ -69,3 +69,11 @@ def test_stored_documents(spark, tables):
         r = got[i]
         assert (r.n_words, r.n_hit, r.n_items, r.contaminated) == (n, hit, len(found), hit > 0)
         assert r.items_sha256 == hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
+
+
+def test_items_without_an_id_count_but_have_no_name(spark):
+    passage = "a passage of just ten words that one document repeats"
+    docs = spark.createDataFrame([(1, f"before {passage} after")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    row = decontamination.overlap(docs, items, size=10).first()
+    assert (row.n_words, row.n_hit, row["items"]) == (12, 10, [])

@@ -38,8 +38,8 @@ def test_new_and_odd_texts(spark, labelled):
 def test_empty_table_and_nothing_to_learn_from(spark, labelled):
     model = language.fit(labelled)
     assert language.predict(labelled.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        language.fit(labelled.limit(0))
+    untaught = language.predict(labelled, language.fit(labelled.limit(0))).collect()
+    assert all((r.lang_pred, r.score, r.lang_rejected) == ("und", 0, True) for r in untaught)
 
 
 def test_long_texts_score_as_in_one_piece(monkeypatch, labelled):

@@ -53,3 +53,9 @@ def test_stored_pages(spark, tables):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{tables('sf0.01')}/pages.parquet").collect()}
     got = queries.archived_pages(spark, tables("sf0.01")).collect()
     assert {r.page_id: r.payload_digest for r in got} == {i: digest(h) for i, h in pages.items()}
+
+
+def test_page_without_an_id(spark, tmp_path):
+    spark.createDataFrame([(None, "u", "a"), (7, "u", "a")], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    rows = queries.archived_pages(spark, str(tmp_path)).collect()
+    assert {(r.page_id, r.record_type, r.refers_to) for r in rows} == {(None, "revisit", 7), (7, "response", None)}
