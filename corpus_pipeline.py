@@ -27,13 +27,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
-
-    Documents without an id all stay, as do repeated rows of a document that stays.
-    """
-    groups = simhash.near_duplicate_groups(docs, shingle=3, radius=2)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first row of each near-duplicate group, whatever the rows' ids."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicate_groups(numbered, shingle=3, radius=2, id="_row")
+    copies = stored(groups.where("_row <> component_id").select("_row"), "near-duplicates")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
