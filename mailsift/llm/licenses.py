@@ -51,6 +51,24 @@ def _unclaimed(text: Column) -> Column:
     return F.regexp_replace(text, COPYRIGHT_STATEMENT, "\n")
 
 
+def telling_words(licenses: DataFrame) -> str:
+    """Pattern of lower-case words of which every licence text holds at least one, however spelled.
+
+    Each text gives its word that most texts hold, a long one if it has any. Words that other
+    words may stand for are passed over.
+    """
+    both_ways = [*EQUIVALENT, *((b, a) for a, b in EQUIVALENT)]
+    phrases = [pair for pair in both_ways if any(" " in side.strip() for side in pair)]
+    parted = {word for one, other in phrases for word in one.split() if word not in other}
+    texts = licenses.select(F.md5("text").alias("of"), _plain(_unclaimed(F.col("text"))).alias("plain"))
+    each = texts.select("of", F.explode(F.array_distinct(F.split("plain", " "))).alias("word")).where(~F.col("word").isin("", *parted))
+    counts = each.groupBy("word").agg(F.countDistinct("of").alias("texts"))
+    best = F.max(F.struct(F.length("word") >= 6, "texts", "word")).alias("best")
+    chosen = [r[0] for r in each.join(counts, "word").groupBy("of").agg(best).select("best.word").distinct().orderBy("word").collect()]
+    spelled = {word.replace(one.strip(), other.strip()) for word in chosen for one, other in [("", ""), *both_ways]}
+    return "|".join(sorted(spelled))
+
+
 def license_digests(licenses: DataFrame) -> DataFrame:
     """(license, of, digest, length, parts): digests of each text's paragraphs, and of the whole text as one part."""
     cleaned = licenses.select("license", F.md5("text").alias("of"), _unclaimed(F.col("text")).alias("text"))
@@ -72,7 +90,9 @@ def scan(docs: DataFrame, licenses: DataFrame, id: str = "doc_id", text: str = "
     low, high, parts = known.agg(F.min("length"), F.max("length"), F.count(F.lit(1))).first()
     key = [F.col(id).alias("doc"), F.xxhash64(text).alias("print")]
     units = F.concat(F.split("cleaned", r"\R"), F.split("cleaned", PARAGRAPH_END), F.array("cleaned"))
-    units = docs.select(*key, _unclaimed(F.col(text)).alias("cleaned")).select("doc", "print", F.explode(units).alias("unit")).select("doc", "print", _plain(F.col("unit")).alias("plain"))
+    # Most texts hold no word of any licence, and need no closer look.
+    worth = docs.where(F.lower(text).rlike(telling_words(licenses)))
+    units = worth.select(*key, _unclaimed(F.col(text)).alias("cleaned")).select("doc", "print", F.explode(units).alias("unit")).select("doc", "print", _plain(F.col("unit")).alias("plain"))
     # No other text can be as long as a known one; the spellings are settled for the rest only.
     near = units.where(F.length("plain").between(int((low or 0) / SLACK), int((high or 0) * SLACK))).where("plain <> ''")
     digests = known.select("digest", "license", "of", "parts")

@@ -73,3 +73,11 @@ def test_stored_documents(spark, tables):
     got = {r.doc_id: r.licenses for r in queries.license_notices(spark, folder).collect()}
     want = {i: sorted({notices[x.lower()] for x in (t or "").split("\n") if x.lower() in notices}) for i, t in texts.items()}
     assert sum(map(bool, want.values())) > 100 and got == want
+
+
+def test_texts_that_are_skipped_hold_no_licence(spark, tables, monkeypatch):
+    docs = spark.read.parquet(f"{tables('sf0.01')}/documents.parquet").select("doc_id", "text")
+    listed = lambda: {(r.doc_id, *r.licenses) for r in licenses.scan(docs, licenses.known_licenses(spark)).collect()}
+    found = listed()
+    monkeypatch.setattr(licenses, "telling_words", lambda known: "")
+    assert found == listed() and any(len(row) > 1 for row in found)
