@@ -10,8 +10,8 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Fragments remembered by one Python worker, about 250 bytes each.
-MEMORY_FRAGMENTS = 300_000
+#: A Python worker remembers this many fragments, about 200 bytes each, and as many from before.
+MEMORY_FRAGMENTS = 200_000
 #: Fragments longer than this many bytes are encoded each time instead of remembered.
 LONGEST_REMEMBERED = 64
 
@@ -30,12 +30,15 @@ class FragmentIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.earlier: dict[bytes, bytes] = {}
 
     def ids_of_new(self, fragment: bytes) -> list[int]:
         return self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
 
     def __missing__(self, fragment: bytes) -> bytes:
-        ids = array("i", self.ids_of_new(fragment)).tobytes()
+        ids = self.earlier.get(fragment)
+        if ids is None:
+            ids = array("i", self.ids_of_new(fragment)).tobytes()
         if len(fragment) <= LONGEST_REMEMBERED:
             self[fragment] = ids
         return ids
@@ -43,5 +46,7 @@ class FragmentIds(dict):
     def ids_of(self, fragments: list[bytes]) -> np.ndarray:
         """Ids of a text given as its fragments in order."""
         if len(self) > MEMORY_FRAGMENTS:
+            # Those in use come back from there; the others are forgotten next time.
+            self.earlier = dict(self)
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, fragments)), np.int32)

@@ -32,7 +32,8 @@ class Pieces(FragmentIds):
         self.model, self.characters = tokenizer.model, {b: c for c, b in byte_alphabet().items()}
 
     def ids_of_new(self, fragment: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(fragment.encode().decode("latin-1").translate(self.characters))]
+        spelled = fragment if fragment.isascii() else fragment.encode().decode("latin-1").translate(self.characters)
+        return [t.id for t in self.model.tokenize(spelled)]
 
 
 class WordEncoder:
