@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.dates import parse_date_header
 from mailsift.functions.messages import split_recipient_header
-from mailsift.operators import analytics, approx, circles, graph, learning, replies, roles, search, text
+from mailsift.operators import analytics, approx, circles, graph, identities, learning, phrases, quotes, replies, roles, search, text
 from mailsift.plans import ingest, maintenance, production, pseudonyms, tables
 from mailsift.plans import roles as role_plans
 from mailsift.session import scratch_path, table_path
@@ -517,6 +517,8 @@ def sent_folder_classifier(spark, d):
 # ---- search and sharing ------------------------------------------------------------------
 
 SEARCHES = ["pipeline capacity outage", "credit limit exposure", "hotel"]
+#: Phrases, with how many other words may stand between each word and the next.
+PHRASES = [("original message from", 0), ("credit limit", 0), ("credit exposure", 5), ("credit limit exposure", 10)]
 PRODUCTION_TERMS = ["audit", "credit", "settlement"]
 
 
@@ -529,6 +531,21 @@ def mail_search(spark, d):
     return search.mail_search(_mail(spark, d), SEARCHES, 20)
 
 
+def mail_phrase_search(spark, d):
+    index = scratch_path(spark, "word-index")
+    phrases.write_word_index(_mail(spark, d), index)
+    return phrases.search_phrases(spark, index, PHRASES)
+
+
+def quoted_passages(spark, d):
+    return quotes.quoted_passages(spark.read.parquet(table_path(d, "mail_threads")))
+
+
+def sender_identities(spark, d):
+    staff = role_plans.roles_from_staff_lines(_staff_lines(spark, d))
+    return identities.sender_identities(_mail(spark, d), staff, COMPANY_DOMAIN)
+
+
 def legal_production_set(spark, d):
     mail = spark.read.parquet(table_path(d, "mail_threads"))
     return production.write_production_set(mail, PRODUCTION_TERMS, date(2001, 1, 1), date(2001, 7, 1), scratch_path(spark, "production-set"))
