@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.dates import parse_date_header
 from mailsift.functions.messages import split_recipient_header
-from mailsift.operators import analytics, approx, circles, graph, identities, learning, phrases, quotes, replies, roles, search, text
+from mailsift.operators import analytics, approx, circles, cores, graph, identities, learning, near_copies, phrases, quotes, replies, roles, search, text
 from mailsift.plans import ingest, maintenance, production, pseudonyms, tables
 from mailsift.plans import roles as role_plans
 from mailsift.session import scratch_path, table_path
@@ -541,6 +541,14 @@ def quoted_passages(spark, d):
     return quotes.quoted_passages(spark.read.parquet(table_path(d, "mail_threads")))
 
 
+def near_duplicate_messages(spark, d):
+    return near_copies.near_duplicate_messages(_mail(spark, d))
+
+
+def core_correspondents(spark, d):
+    return cores.core_correspondents(graph.communication_edges(_mail(spark, d)))
+
+
 def sender_identities(spark, d):
     staff = role_plans.roles_from_staff_lines(_staff_lines(spark, d))
     return identities.sender_identities(_mail(spark, d), staff, COMPANY_DOMAIN)
