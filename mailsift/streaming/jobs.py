@@ -13,6 +13,7 @@ Per-path state lives in the state store, partitioned by path across tasks; use t
 provider (``spark.sql.streaming.stateStore.providerClass``) when it outgrows memory.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,48 +109,65 @@ def read_sender_daily_arrivals(spark, out) -> DataFrame:
 # ---- event-time windows ------------------------------------------------------------------
 
 
+HOUR_MS = 3_600_000
+HOUR_SCHEMA = "hour long, messages long"
+
+
+def _count_hour(key, batches, state):
+    """Add up one hour's messages, and hand on the sum once the watermark has passed its end."""
+    end = int(key[0]) + HOUR_MS
+    if state.hasTimedOut:
+        messages = state.get[0]
+        state.remove()
+        yield pd.DataFrame({"hour": [key[0]], "messages": [messages]})
+        return
+    arrived = sum(len(batch) for batch in batches)
+    # An hour that is already final takes no more messages.
+    if not state.getCurrentWatermarkMs() or end > state.getCurrentWatermarkMs():
+        state.update(((state.get[0] if state.exists else 0) + arrived,))
+        state.setTimeoutTimestamp(max(end, 1))
+
+
 def start_hourly_volume(stream: DataFrame, root: str, out: str, checkpoint: str, lateness="24 hours", available_now=True):
     """Messages per UTC hour of the Date header, each path counted at its first arrival.
 
-    The watermark trails the largest event time seen by ``lateness``; later data is dropped
-    and each hour is written once, when the watermark passes its end.
+    The watermark trails the largest event time seen by ``lateness``. Messages dated after their own
+    arrival count in their hour, but do not move it, so one wrong date never makes all others late.
+    Each hour is written once, when the watermark passes its end; what comes later is dropped.
     """
     parsed = _parsed(stream, root)
     ms = parse_date_header(ingest.header("Date"))
+    dated = parsed.select("path", "rejected", ms.alias("ms"), (ms <= F.unix_millis("modificationTime")).alias("possible"))
     events = (
-        parsed.select("path", "rejected", ms.alias("ms"))
-        .withColumn("event_time", F.timestamp_millis("ms"))
-        .withWatermark("event_time", lateness)
+        dated.withColumn("progress", F.when(F.col("possible") & ~F.col("rejected") & (F.col("ms") != 0), F.timestamp_millis("ms")))
+        .withWatermark("progress", lateness)
         .dropDuplicates(["path"])
         .where(~F.col("rejected") & (F.col("ms") != 0))
     )
-    hours = events.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("messages"))
-    final = hours.select(utc_timestamp(F.unix_millis(F.col("window.start"))).alias("window_start"), "messages")
+    hour = F.col("ms") - F.pmod(F.col("ms"), F.lit(HOUR_MS))
+    hours = events.select(hour.alias("hour"), "progress").groupBy("hour").applyInPandasWithState(_count_hour, HOUR_SCHEMA, "messages long", "append", "EventTimeTimeout")
+    final = hours.select(utc_timestamp("hour").alias("window_start"), "messages")
     writer = final.writeStream.format("parquet").option("path", out).outputMode("append")
     return _start(writer, checkpoint, available_now)
 
 
-def open_hour_windows(spark, checkpoint) -> DataFrame:
+def open_hours(spark, checkpoint) -> DataFrame:
     """Hours still held in the query's state: not yet final when the stream stopped.
 
     Read with Spark's state data source from the checkpoint, after the query has stopped.
     """
     meta = spark.read.format("state-metadata").load(checkpoint)
-    ops = [r["operatorId"] for r in meta.where(F.col("operatorName") == "stateStoreSave").collect()]
+    ops = [r["operatorId"] for r in meta.where(F.col("operatorName") == "applyInPandasWithState").collect()]
     if not ops:
         return spark.createDataFrame([], "window_start timestamp_ntz, messages long")
-    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
-    count_field = state.schema["value"].dataType.fieldNames()[0]
-    return state.select(
-        utc_timestamp(F.unix_millis(F.col("key.window.start"))).alias("window_start"),
-        F.col(f"value.`{count_field}`").cast("long").alias("messages"),
-    )
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint).where("value.groupState is not null")
+    return state.select(utc_timestamp("key.hour").alias("window_start"), F.col("value.groupState.messages").alias("messages"))
 
 
 def read_hourly_volume(spark, out, checkpoint=None) -> DataFrame:
     """Final hour counts; with the stopped query's checkpoint, hours not yet final are added,
     giving the result for the whole stream so far."""
-    emitted = spark.read.parquet(out).select("window_start", "messages")
+    emitted = spark.read.schema("window_start timestamp_ntz, messages long").parquet(out)
     if checkpoint is None:
         return emitted
-    return emitted.unionByName(open_hour_windows(spark, checkpoint))
+    return emitted.unionByName(open_hours(spark, checkpoint))

@@ -11,11 +11,10 @@ def mail_tree_stream(spark, root, max_files_per_trigger=None):
     return reader.load(root.rstrip("/") + "/*/*").select(*[f.name for f in RAW_FILE_SCHEMA.fields])
 
 
-def listing_stream(spark, landing, max_files_per_trigger=1):
+def listing_stream(spark, landing, max_files_per_trigger=None):
     """A stream of stored file listings (Parquet with the listing's columns) dropped into a
-    landing folder; each listing file is one arrival batch, oldest first."""
-    return (
-        spark.readStream.schema(RAW_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", int(max_files_per_trigger))
-        .parquet(landing)
-    )
+    landing folder. All files that wait there make one batch, unless a number is given."""
+    reader = spark.readStream.schema(RAW_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(landing)
