@@ -1,6 +1,7 @@
 """One function per operator: applies it to its whole table in a folder of Parquet tables."""
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ def tokenizer_file(name: str) -> str:
 def surrogate_key(spark: SparkSession) -> str:
     """The secret that surrogates follow from: the session's ``spark.mailsift.surrogateKey``.
 
-    Without that setting a fixed key is used, which keeps formats but no secret.
+    Without that setting surrogates are good for this run only.
     """
-    return spark.conf.get("spark.mailsift.surrogateKey", "no secret")
+    return spark.conf.get("spark.mailsift.surrogateKey", None) or secrets.token_hex(32)
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Replace personal data in texts with keyed surrogates of the same kind and format.
 
-Detected entities are mail addresses, phone numbers, IPv4 addresses, card and account numbers,
-access keys and passwords, and names after a form of address, a title or another cue. A surrogate follows from a secret key and the
+Detected entities are mail addresses, phone numbers, IP addresses, card numbers with a right check
+digit, account numbers, access keys and passwords, and names after a form of address, a title or another cue. A surrogate follows from a secret key and the
 entity's normal form alone, so one person keeps one surrogate across all texts, spellings and
 runs, while nobody without the key can undo it. Surrogates are checked over the whole corpus:
 no two entities share one, and none equals a real entity. Everything is DataFrame code.
@@ -14,21 +14,26 @@ from mailsift.session import stored
 
 #: Forms of address that tell a person's gender.
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña", "Госпожа")
-MEN = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Don", "Господин")
+MEN = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 #: Titles and other cues that a name follows, whatever the gender.
 ANYONE = ("Dr", "Prof", "Professor", "Doctor", "My name is", "my name is", "Name:", "Signed by", "signed by")
 _CUES = "|".join(sorted((*WOMEN, *MEN, *ANYONE), key=len, reverse=True))
 #: What stands before a name: a cue, and forms of address and academic titles after it.
 BEFORE_NAME = rf"(?:{_CUES})\.? (?:(?:Mrs|Mr|Ms|Dr|Prof)\.? )*+"
 
+#: A name's part: a word, also with hyphens and apostrophes, or an initial.
+_PART = r"\p{Lu}(?:\.|(?:['’-]\p{Lu})?+\p{L}++(?:['’-]\p{L}++)*+)"
+
+_GROUP = "[0-9a-fA-F]{1,4}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: One alternative per kind of entity; the first that matches at a place counts.
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}+",
     rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    rf"(?<![\p{{L}}\p{{N}}:.])(?:(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{1,6}}(?=[0-9a-fA-F:]*\d)(?::{_GROUP}){{1,6}})(?![\p{{L}}\p{{N}}:])",
     r"(?<![\p{L}\p{N}])AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])(?=[0-9a-fA-F]{0,31}\d)(?=[0-9a-fA-F]{0,31}[a-fA-F])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
-    r"(?<=(?i:password|passwd|secret|token)\"? ?[=:] ?\"?)[\p{L}\p{N}_-]{8,}+",
+    r"(?<=(?i:password|passwd|secret|token)\"? ?[=:] ?\"?)(?=[^\s\"'<>,;]{8})[^\s\"'<>,;]{7,}[^\s\"'<>,;.:)\]}]",
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?=(?:[A-Z ]*\d){6}) ?[A-Z0-9]{4}(?:[A-Z0-9]{4}| (?=[A-Z]{0,3}\d|[A-Z]{4} [A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: ?\d[A-Z0-9]{0,2})?(?![\p{L}\p{N}])",
     r"(?<![\d.+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     r"(?<![\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,3}(?!\d)",
@@ -36,7 +41,7 @@ PATTERNS = (
     r"(?<![\p{L}\p{N}-])\d{3}-(?:\d{3}-\d{4}|\d{2}-\d{4})(?![\p{L}\p{N}-])",
     r"(?<![\p{L}\p{N}.+-])(?=0(?:[ .-]?\d){8,10}(?![ .-]?\d))0\d{1,4}(?<gap>[ .-])\d{2,8}(?:\k<gap>\d{2,4}){0,4}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}.-])[2-9]\d{2}(?<dot>[. ])\d{3}\k<dot>\d{4}(?![\p{L}\p{N}])",
-    rf"(?<!\p{{L}}){BEFORE_NAME}\p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?+",
+    rf"(?<!\p{{L}}){BEFORE_NAME}{_PART}(?: {_PART}){{0,3}}+",
 )
 ENTITY = "|".join(PATTERNS)
 
@@ -51,6 +56,8 @@ LONGER_AFTER = 2
 
 #: What every entity has or follows: a digit, an @, a = or :, or a cue for names. Most texts have none.
 TRACE = rf"[0-9@=:]|(?=[{''.join(sorted({x[0] for x in (*WOMEN, *MEN, *ANYONE)}))}])(?:{_CUES})\.? \p{{Lu}}"
+#: Kinds of entities that are names.
+NAMES = ("woman", "man", "person")
 
 
 def may_hold_entity(text: Column) -> Column:
@@ -60,13 +67,14 @@ def may_hold_entity(text: Column) -> Column:
 
 def _kind(entity: Column) -> Column:
     return (
-        F.when(entity.contains("@"), "email")
+        F.when(entity.rlike(r"^[^@\s]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}$"), "email")
         .when(entity.rlike(rf"^(?:{'|'.join(WOMEN)})\.? "), "woman")
         .when(entity.rlike(rf"^(?:{'|'.join(MEN)})\.? "), "man")
         .when(entity.rlike(rf"^(?:{'|'.join(ANYONE)})\.? "), "person")
         .when(entity.rlike(r"^\d+(\.\d+){3}$"), "address")
         .when(entity.rlike(r"^[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,}(?: ?[A-Z0-9]{1,3})?$"), "account")
-        .when(entity.rlike(r"[\p{L}_]"), "secret")
+        .when(entity.rlike(rf"^(?:{_GROUP}::?)+{_GROUP}$"), "host")
+        .when(entity.rlike(r"[^\d ().+-]"), "secret")
         .when(entity.rlike(r"^\d(?:[ -]?\d){12}"), "card")
         .otherwise("phone")
     )
@@ -76,7 +84,8 @@ def _normal(kind: Column, entity: Column) -> Column:
     """What the spellings of one entity have in common."""
     return (
         F.when(kind.isin("card", "phone", "account"), F.regexp_replace(entity, "[^A-Z0-9]", ""))
-        .when(kind.isin("woman", "man", "person"), F.lower(F.regexp_replace(entity, f"^{BEFORE_NAME}", "")))
+        # A person is told by the first and the last name.
+        .when(kind.isin(*NAMES), F.regexp_replace(F.lower(F.regexp_replace(entity, f"^{BEFORE_NAME}", "")), " .* ", " "))
         .otherwise(F.lower(entity))
     )
 
@@ -144,10 +153,14 @@ def _surrogate(key: str, kind: Column, normal: Column, attempt: Column) -> Colum
     last = F.substring_index(normal, " ", -1)
     ending = F.when(kind == "woman", "a").when(kind == "man", "en").otherwise("e")
     first = F.when(normal.contains(" "), _name(given, _stream(key, attempt, kind, given), ending, more))
-    name = F.concat_ws(" ", first, _name(last, _stream(key, attempt, F.lit("family"), last), ending, more))
+    # Only Cyrillic family names have a gender. So "Dr" and "Mr" before one name stay one person.
+    family = F.when(last.rlike(r"\p{IsCyrillic}"), ending).otherwise("e")
+    name = F.concat_ws(" ", first, _name(last, _stream(key, attempt, F.lit("family"), last), family, more))
+    host_address = _characters(normal, lambda c, i: F.when(c == ":", c).otherwise(F.substring(stream, i % 128 + 1, F.lit(1))))
     return (
         F.when(kind == "email", email)
         .when(kind == "address", octets)
+        .when(kind == "host", host_address)
         .when(kind == "card", F.concat(inner, _check_digit(inner)))
         .when(kind == "phone", F.concat(F.substring(normal, 1, 1), F.substring(changed, F.lit(2), F.length(normal))))
         .when(kind == "account", F.concat(F.substring(normal, 1, 2), F.upper(F.substring(changed, F.lit(3), F.length(normal)))))
@@ -165,7 +178,7 @@ def _written_like(kind: Column, entity: Column, surrogate: Column) -> Column:
 
     return (
         F.when(kind.isin("card", "phone", "account"), _characters(entity, place))
-        .when(kind.isin("woman", "man", "person"), F.concat(F.regexp_extract(entity, f"^{BEFORE_NAME}", 0), F.initcap(surrogate)))
+        .when(kind.isin(*NAMES), F.concat(F.regexp_extract(entity, f"^{BEFORE_NAME}", 0), F.initcap(surrogate)))
         .when(entity == F.upper(entity), F.upper(surrogate))
         .otherwise(surrogate)
     )
@@ -209,13 +222,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     source = F.col(text)
     entities = lambda t: F.regexp_extract_all(t, F.lit(ENTITY), F.lit(0))
     found = docs.where(may_hold_entity(source)).select(F.md5(source).alias("digest"), F.explode(F.array_distinct(entities(source))).alias("entity"))
-    found = stored(found.distinct(), "entities-in-texts")
+    # Other numbers are as long as a card's; the check digit tells them apart.
+    digits = F.regexp_replace("entity", r"\D", "")
+    other = _kind(F.col("entity")) != "card"
+    found = stored(found.distinct().where(other | (F.right(digits, F.lit(1)) == _check_digit(F.left(digits, F.length(digits) - 1)))), "entities-in-texts")
     table = stored(surrogate_table(found.select("entity").distinct(), key), "surrogate-table")
     pairs = found.join(table, "entity").groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("surrogates"))
     pairs = stored(pairs, "surrogates-in-texts")
     traced = docs.where(may_hold_entity(source))
     joined = traced.join(pairs, F.md5(traced[text]) == pairs["digest"], "left")
-    instead = F.transform(entities(traced[text]), lambda e: pairs["surrogates"][e])
+    instead = F.transform(entities(traced[text]), lambda e: F.coalesce(pairs["surrogates"][e], e))
     rewritten = F.array_join(F.zip_with(F.split(traced[text], ENTITY, -1), F.concat(instead, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     changed = F.when(pairs["digest"].isNull(), traced[text]).otherwise(rewritten)
     return docs.where(~may_hold_entity(source)).union(joined.select(*[changed.alias(text) if c == text else traced[c] for c in docs.columns]))
