@@ -30,6 +30,8 @@ MAIL_ROOT = "file:/srv/mailroot/maildir"
 COMPANY_DOMAIN = "borealpower.example"
 TOP_N = 10
 TOP_TERMS_N = 20
+# Data files that compaction leaves at most.
+COMPACT_FILES = 4
 STATS_YEAR = 2000
 SCAN_YEAR = 2001
 # Files with a modification time before this instant form the initial table of an upsert.
@@ -327,9 +329,7 @@ def sender_partition_scan(spark, d):
 def compact_mail_table(spark, d):
     root = scratch_path(spark, "mail-table")
     tables.adopt(spark, root, table_path(d, "mail_archive"))
-    # The file count follows the stored size (512 MB a file): one file for these tables,
-    # and never a handful of tasks writing a very large table.
-    maintenance.compact_table(spark, root)
+    maintenance.compact_table(spark, root, num_files=COMPACT_FILES)
     return tables.read_current(spark, root)
 
 
