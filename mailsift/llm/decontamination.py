@@ -37,10 +37,10 @@ def item_windows(items: DataFrame, size: int, id: str = "item_id", text: str = "
     return start.select("item_id", F.slice("w", F.col("start"), size).alias("window")).groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
-def _beside(table: DataFrame) -> DataFrame:
-    """``table`` marked for broadcast if its measured size allows it; else a plain join follows."""
+def _small(table: DataFrame) -> bool:
+    """Whether the measured size of ``table`` allows every executor a copy."""
     size = table.select(F.sum(F.length(F.to_json(F.struct(*table.columns))))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return size <= BROADCAST_BYTES
 
 
 def rarest_words(docs: DataFrame, windows: DataFrame, text: str = "text") -> DataFrame:
@@ -49,7 +49,8 @@ def rarest_words(docs: DataFrame, windows: DataFrame, text: str = "text") -> Dat
     Ties go to the smaller word, a repeated word to its first place.
     """
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    seen = docs.select(F.explode(words(F.col(text))).alias("word")).join(_beside(vocabulary), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    vocabulary = F.broadcast(vocabulary) if _small(vocabulary) else vocabulary
+    seen = docs.select(F.explode(words(F.col(text))).alias("word")).join(vocabulary, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     seen = stored(seen, "benchmark-word-counts")
     each = windows.select("window", "items", F.posexplode("window").alias("place", "word")).join(seen, "word")
     first = F.min(F.struct("n", "word", "place")).alias("rarest")
@@ -64,15 +65,30 @@ def occurrences(docs: DataFrame, items: DataFrame, size: int, id: str = "doc_id"
     """Every place where a window of an item occurs: (doc, print, start, end, items).
 
     ``print`` is a hash of the text that tells rows of equal or missing id apart; ``start`` and
-    ``end`` count words from 0, the end excluded. The documents' words stay in their task.
+    ``end`` count words from 0, the end excluded. A small benchmark goes to every executor, and
+    the documents' words stay in their task. For a larger one, single words with their two
+    neighbours meet the windows; each text then moves once, to the places where a window may be.
     """
     windows = stored(rarest_words(docs, stored(item_windows(items, size), "benchmark-windows"), text), "benchmark-anchors")
     w = docs.select(F.col(id).alias("doc"), F.xxhash64(text).alias("print"), words(F.col(text)).alias("w"))
-    each = w.select("doc", "print", "w", F.posexplode("w").alias("at", "word"))
+    each = w.select("doc", "print", "w", F.size("w").alias("n"), F.posexplode("w").alias("at", "word"))
     start = F.col("at") - F.col("place")
-    fits = (F.col("word") == F.col("anchor")) & (start >= 0) & (start + F.col("length") <= F.size("w"))
-    same = F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("length")), " ") == F.col("window")
-    return each.join(_beside(windows), fits & same).select("doc", "print", start.alias("start"), (start + F.col("length")).alias("end"), "items")
+    fits = (F.col("word") == F.col("anchor")) & (start >= 0) & (start + F.col("length") <= F.col("n"))
+    holds = lambda start: F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("length")), " ") == F.col("window")
+    if _small(windows):
+        found = each.join(F.broadcast(windows), fits & holds(start)).withColumn("start", start)
+    else:
+        near = lambda at: F.get(F.split("window", " "), at)
+        windows = windows.withColumn("left", near(F.col("place") - 1)).withColumn("right", near(F.col("place") + 1))
+        each = each.select("doc", "print", "n", "at", "word", F.get("w", F.col("at") - 1).alias("before"), F.get("w", F.col("at") + 1).alias("after"))
+        beside = F.coalesce(F.col("left") == F.col("before"), F.lit(True)) & F.coalesce(F.col("right") == F.col("after"), F.lit(True))
+        # Structs of equal fields are equal even where an id is missing.
+        row = F.struct("doc", "print")
+        places = each.join(windows, fits & beside).select(row.alias("place_in"), start.alias("start"), "length", "window", "items").distinct()
+        texts = docs.select(F.struct(F.col(id).alias("doc"), F.xxhash64(text).alias("print")).alias("row"), F.col(text).alias("text")).dropDuplicates(["row"])
+        texts = texts.select("row", "row.*", words(F.col("text")).alias("w"))
+        found = texts.join(places, (F.col("row") == F.col("place_in")) & holds(F.col("start")))
+    return found.select("doc", "print", "start", (F.col("start") + F.col("length")).alias("end"), "items")
 
 
 def overlap(docs: DataFrame, items: DataFrame, size: int = 10, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 #: Magic numbers of skippable frames: empty ones between frames, a dictionary, an index.
 BETWEEN_MAGIC, DICTIONARY_MAGIC, INDEX_MAGIC = 0x184D2A50, 0x184D2A5D, 0x184D2A5E
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
+#: Bytes of a file, which one task reads at once, and of frames handed to the writer at once.
+FILE_BYTES, ROW_BYTES = 128 << 20, 4 << 20
 
 
 def skippable(magic: int, content: bytes) -> bytes:
@@ -61,16 +63,48 @@ def train(samples: list[bytes], size: int) -> bytes:
         return b""
 
 
-def write_frames(frames: DataFrame, path: str) -> None:
-    """Write the binary rows of a one-column table, one file per task, in order."""
-    rows = frames.select(F.col(frames.columns[0]).cast("string"))
-    rows.write.option("lineSep", BETWEEN.decode()).option("compression", "none").option("maxRecordsPerFile", 0).text(path)
+def _rows_per_file(file_bytes: int) -> int:
+    return file_bytes // ROW_BYTES + 3
+
+
+def pack(frames: Iterator[tuple[bytes, tuple]], dictionary: bytes, file_bytes: int, index=None) -> Iterator[pa.RecordBatch]:
+    """Rows for ``write_frames`` from (frame, what an index says of it).
+
+    Every file starts with the dictionary, and its frames end before ``file_bytes``; only a frame
+    that is larger has a longer file, alone. ``index`` makes a file's last frame from its entries, to
+    which each frame's place and length are added. Spark begins a file after a fixed number of
+    rows, so empty rows fill up a file that ends earlier.
+    """
+    row = lambda *rows: pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["frame"])
+    last = lambda: index(entries) if index else b""
+    head = skippable(DICTIONARY_MAGIC, dictionary)
+    held, size, at, rows, entries = [], 0, 0, 0, []
+    for frame, entry in frames:
+        if entries and at + len(frame) > file_bytes:
+            yield row(b"".join(held), *[b""] * (_rows_per_file(file_bytes) - rows - 2), last())
+            held, size, at, rows, entries = [], 0, 0, 0, []
+        if not entries:
+            held, at = [head], len(head)
+        entries.append((*entry, at, len(frame)))
+        held.append(frame)
+        size, at = size + len(frame), at + len(frame)
+        if size > ROW_BYTES:
+            yield row(b"".join(held))
+            held, size, at, rows = [], 0, at + len(BETWEEN), rows + 1
+    if entries:
+        yield row(b"".join(held) + last())
+
+
+def write_frames(rows: DataFrame, path: str, file_bytes: int) -> None:
+    """Write the rows that ``pack`` made for files of ``file_bytes``, in order."""
+    rows = rows.select(F.col(rows.columns[0]).cast("string"))
+    rows.write.option("lineSep", BETWEEN.decode()).option("compression", "none").option("maxRecordsPerFile", _rows_per_file(file_bytes)).text(path)
 
 
 def read_files(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
     """Rows that ``parse`` (file path, bytes) yields as record batches, for every file under ``path``.
 
-    A file is held in memory by one task, so files should have the size of a partition.
+    A file is held in memory by one task; ``write_frames`` bounds its size.
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

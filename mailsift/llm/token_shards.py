@@ -26,8 +26,6 @@ NO_ID = -(2**63)
 DICTIONARY_BYTES = 32 << 10
 #: Documents the dictionary is learned from, and how many ids of each.
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 1000, 4096
-#: Bytes of frames handed to the writer at once.
-FRAMES_AT_ONCE = 4 << 20
 
 
 @functools.lru_cache(maxsize=2)
@@ -58,13 +56,13 @@ def document_ids(data: memoryview, entry: np.void, decompressor: zstandard.ZstdD
     return np.frombuffer(raw, "<u4")
 
 
-def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id: str = "doc_id", text: str = "text") -> None:
+def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id: str = "doc_id", text: str = "text", file_bytes: int = frames.FILE_BYTES) -> None:
     """Encode every text, append ``end_id``, and write the shards under ``path`` in ascending id order.
 
     A null text is empty and has the end id alone. Rows without an id come first. Repeated
     rows are written each time; rows with one id are ordered by a hash of their text, which
     also spreads an id that many rows share. Texts move once, into order; ids go straight from
-    the encoder into the files.
+    the encoder into the files, which end before ``file_bytes``.
     """
     small_arrow_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -77,23 +75,18 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        encode, end, entries = encoder(definition).encode, np.array([end_id], "<u4").tobytes(), []
-        held = [frames.skippable(frames.DICTIONARY_MAGIC, dictionary)]
-        size, at = len(held[0]), len(held[0]) + len(frames.BETWEEN)
-        for batch in batches:
-            for doc, content in zip(*batch.columns):
-                raw = encode(content.as_py()).astype("<u4").tobytes() + end
-                held.append(compressor.compress(raw))
-                entries.append((doc.as_py() if doc.is_valid else NO_ID, len(raw) // 4, zlib.crc32(raw), at, len(held[-1])))
-                size, at = size + len(held[-1]), at + len(held[-1]) + len(frames.BETWEEN)
-                if size > FRAMES_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["frame"])
-                    held, size = [], 0
-        if entries:
-            yield pa.RecordBatch.from_arrays([pa.array([*held, _index(entries, dictionary)], pa.binary())], ["frame"])
+        encode, end = encoder(definition).encode, np.array([end_id], "<u4").tobytes()
+
+        def documents() -> Iterator[tuple[bytes, tuple]]:
+            for batch in batches:
+                for doc, content in zip(*batch.columns):
+                    raw = encode(content.as_py()).astype("<u4").tobytes() + end
+                    yield compressor.compress(raw), (doc.as_py() if doc.is_valid else NO_ID, len(raw) // 4, zlib.crc32(raw))
+
+        yield from frames.pack(documents(), dictionary, file_bytes, lambda entries: _index(entries, dictionary))
 
     order = [F.col("id").asc_nulls_first(), F.xxhash64("text")]
-    frames.write_frames(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(shard, "frame binary"), path)
+    frames.write_frames(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(shard, "frame binary"), path, file_bytes)
 
 
 def read_shards(spark: SparkSession, path: str, ids: bool = True) -> DataFrame:
@@ -116,9 +109,10 @@ def read_shards(spark: SparkSession, path: str, ids: bool = True) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["file", "doc_id", "before", "n_tokens", "ids_crc32", "ids"])
 
     read = frames.read_files(spark, path, documents, "file string, doc_id long, before long, n_tokens long, ids_crc32 long, ids array<int>")
-    read = read.withColumn("file", F.regexp_extract("file", r"part-(\d+)", 1).cast("long"))
+    number = lambda group: F.regexp_extract("file", r"part-(\d+)-.*-c(\d+)", group).cast("long")
+    read = read.withColumn("file", F.struct(number(1).alias("task"), number(2).alias("file")))
     read = read if ids else stored(read, "shard-documents")
-    # One row per file: its place among all files follows from the number Spark gave it.
+    # One row per file: its place among all files follows from the numbers Spark gave it.
     files = read.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     starts = files.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("first"))
     return read.join(F.broadcast(starts), "file").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32", "ids")

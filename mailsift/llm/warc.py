@@ -79,8 +79,8 @@ def parse(data: bytes) -> tuple:
     return id_in(own), kind, id_in(fields.get("warc-refers-to")), url, size, digest.removeprefix("sha1:"), payload if kind == "response" else None
 
 
-def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write every row of ``pages`` as a record under ``path``.
+def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str = "url", html: str = "html", file_bytes: int = frames.FILE_BYTES) -> None:
+    """Write every row of ``pages`` as a record under ``path``, in archives of at most ``file_bytes``.
 
     Null content counts as empty, a null address as an empty one. Of rows with equal content
     the one with the largest id is the response (of several such rows, all are); rows without an id refer to it, or
@@ -101,14 +101,11 @@ def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str =
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None, write_checksum=True)
-        begun = False
-        for batch in batches:
-            out = [] if begun else [frames.skippable(frames.DICTIONARY_MAGIC, dictionary)]
-            begun = True
-            out += [compressor.compress(record(i.as_py(), r.as_py(), u.as_py(), h.as_buffer().to_pybytes(), date)) for i, r, u, h in zip(*batch.columns)]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
-
-    frames.write_frames(linked.mapInArrow(archive, "frame binary"), path)
+        pages = (page for batch in batches for page in zip(*batch.columns))
+        records = (record(i.as_py(), r.as_py(), u.as_py(), h.as_buffer().to_pybytes(), date) for i, r, u, h in pages)
+        yield from frames.pack(((compressor.compress(r), ()) for r in records), dictionary, file_bytes)
+
+    frames.write_frames(linked.mapInArrow(archive, "frame binary"), path, file_bytes)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:

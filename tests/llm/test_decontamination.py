@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from mailsift.llm import decontamination, queries
 
 
@@ -28,7 +30,9 @@ def plain_overlap(text, items, size=10):
     return len(w), len(hit), sorted(found)
 
 
-def test_equals_plain_search(spark):
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
+def test_equals_plain_search(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(2)
     text = lambda n: " ".join(rng.choices(["the", "Of", "É", "é", "x1", "to-day", "rare%d" % rng.randrange(40)], k=n))
     items = {i: text(rng.randint(4, 40)) for i in range(30)} | {30: None, 31: "!?", 32: "the the", 33: text(10)}
@@ -44,11 +48,16 @@ def test_equals_plain_search(spark):
     assert sorted(r.text or "" for r in clean.collect()) == sorted(t or "" for _, t, _ in rows if not plain_overlap(t, items)[1])
 
 
-def test_large_benchmarks_join_without_broadcast(spark, monkeypatch):
+def test_large_benchmarks_meet_single_words(spark, monkeypatch, capsys):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k"), (2, "a b c")], "doc_id long, text string")
     got = decontamination.overlap(docs, docs.toDF("item_id", "text")).collect()
     assert sorted((r.doc_id, r.n_hit, r["items"]) for r in got) == [(1, 11, [1, 2]), (2, 3, [2])]
+    decontamination.occurrences(docs, docs.toDF("item_id", "text"), 10).explain("formatted")
+    plan = capsys.readouterr().out.split("\n\n")
+    moved = [part for part in plan if part.lstrip().startswith("(") and ") Exchange" in part.splitlines()[0]]
+    # No word list is shuffled; a text is, once.
+    assert moved and not any(re.search(r"\bw#", part) for part in moved)
 
 
 def test_empty_tables(spark):

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 
 import pytest
 
@@ -28,6 +29,16 @@ def test_round_trip(spark, tmp_path, copies):
         assert r.payload == ((h or "").encode() if i == response else None)
 
 
+def test_archives_end_before_the_limit(spark, tmp_path):
+    noise = random.Random(3)
+    html = [noise.randbytes(1500).hex() for _ in range(60)] + [noise.randbytes(40_000).hex()]
+    pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string").selectExpr("*", "'u' as url").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "a"), file_bytes=80_000)
+    sizes = sorted(len(p.read_bytes()) for p in (tmp_path / "a").glob("part-*"))
+    assert len(sizes) > 2 and sizes[-2] < 81_000 < sizes[-1]
+    assert {int(r.id): r.payload.decode() for r in warc.read_archives(spark, str(tmp_path / "a")).collect()} == dict(enumerate(html))
+
+
 def test_missing_ids_and_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([(None, "u", "a"), (None, "u", "b"), (4, "u", "b"), (4, "u", "b")], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "a"))
