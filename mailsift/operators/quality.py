@@ -17,23 +17,27 @@ DEFECTS = (
 )
 
 
+def _content():
+    """All columns but uuid; the map's entries are sorted, so their order does not matter."""
+    return [F.array_sort(F.map_entries(c)).alias(c) if c == "mailFields" else F.col(c) for c in MAIL_COLUMNS if c != "uuid"]
+
+
 def content_digest():
-    """Digest of all columns but uuid; the map's entries are sorted, so their order does not matter."""
-    fields = [F.array_sort(F.map_entries(c)).alias(c) if c == "mailFields" else F.col(c) for c in MAIL_COLUMNS if c != "uuid"]
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    return F.sha2(F.to_json(F.struct(*_content())), 256)
 
 
 def dedupe_mail(mail: DataFrame) -> DataFrame:
     """One row per group of copies (equal in every column but uuid): the smallest uuid.
 
-    Digests that occur more than once are found first, from narrow rows. Only messages with
-    such a digest are grouped, and an even smaller part travels: one candidate per task and group.
+    Short hashes that occur more than once are found first, from narrow rows. Only messages with
+    such a hash get a full digest and are grouped by it, and an even smaller part travels: one
+    candidate per task and group.
     """
-    keyed = mail.withColumn("_digest", content_digest())
-    again = stored(keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest"), "copied-mail")
+    keyed = mail.withColumn("_hash", F.xxhash64(*_content()))
+    again = stored(keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"), "copied-mail")
     first = F.min_by(F.struct(*MAIL_COLUMNS), "uuid").alias("_first")
-    kept = keyed.join(again, "_digest", "left_semi").groupBy("_digest").agg(first).select("_first.*")
-    return keyed.join(again, "_digest", "left_anti").select(*MAIL_COLUMNS).unionAll(kept)
+    kept = keyed.join(again, "_hash", "left_semi").groupBy(content_digest().alias("_digest")).agg(first).select("_first.*")
+    return keyed.join(again, "_hash", "left_anti").select(*MAIL_COLUMNS).unionAll(kept)
 
 
 def validate_mail_table(mail: DataFrame) -> DataFrame:
