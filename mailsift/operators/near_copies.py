@@ -16,7 +16,7 @@ BANDS, ROWS = 10, 6
 
 
 def _bands(shingles: Column) -> Column:
-    """One hash per band, from the smallest values of the band's hash functions over all shingles."""
+    """One hash per band, of the band and the smallest values of its hash functions over all shingles."""
     factors = np.random.default_rng(1).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     @F.arrow_udf("array<long>")
@@ -25,7 +25,7 @@ def _bands(shingles: Column) -> Column:
         for k, hashes in enumerate(sets):
             h = hashes.values.to_numpy(zero_copy_only=False).view(np.uint64)
             lowest = np.array([((h * f) >> np.uint64(11)).min() for f in factors]).reshape(BANDS, ROWS)
-            mixed = np.zeros(BANDS, np.uint64)
+            mixed = np.arange(BANDS, dtype=np.uint64)
             for column in lowest.T:
                 mixed = (mixed ^ column) * np.uint64(0x9E3779B97F4A7C15)
             found[k] = mixed.view(np.int64)
@@ -34,27 +34,41 @@ def _bands(shingles: Column) -> Column:
     return of(shingles)
 
 
-def _linked(texts: DataFrame) -> DataFrame:
-    """Links (a, b, similarity) between texts at least ALIKE, from (uuid, shingles); a < b.
+def _linked(waiting: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b, similarity) between texts at least ALIKE, from their bands (uuid, key) and (uuid, shingles); a < b.
 
-    Texts of one band and hash are compared with the smallest uuid among them. Those unlike it are
+    Texts of one key are compared with the smallest uuid among them. Those unlike it are
     compared with the smallest among themselves, and so on. So each text has few comparisons,
-    however many copies there are.
+    however many copies there are. Each round goes on with the shingles of what it compares only.
     """
-    banded = texts.select("uuid", F.posexplode(_bands(F.col("shingles"))).alias("band", "key"))
-    waiting, found = stored(banded, "bands"), None
+    found = None
     while True:
-        first = waiting.groupBy("band", "key").agg(F.min("uuid").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        met = stored(waiting.join(first, ["band", "key"]).where("uuid <> first").select("uuid", "band", "key", "first"), "near-copies-met")
+        first = waiting.groupBy("key").agg(F.min("uuid").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        met = stored(waiting.join(first, "key").where("uuid <> first").select("uuid", "key", "first"), "near-copies-met")
         if met.isEmpty():
             return found if found is not None else met.select(F.col("first").alias("a"), F.col("uuid").alias("b"), F.lit(0.0).alias("similarity"))
-        pairs = met.select("uuid", "first").distinct()
+        pairs = stored(met.select("uuid", "first").distinct(), "near-copies-pairs")
+        if found is not None:
+            texts = stored(texts.join(pairs.select(F.explode(F.array("uuid", "first")).alias("uuid")), "uuid", "left_semi"), "body-shingles")
         both = pairs.join(texts, "uuid").join(texts.select(F.col("uuid").alias("first"), F.col("shingles").alias("other")), "first")
         common = F.size(F.array_intersect("shingles", "other"))
         similarity = common / (F.size("shingles") + F.size("other") - common)
         links = stored(both.select(F.col("first").alias("a"), F.col("uuid").alias("b"), similarity.alias("similarity")).where(F.col("similarity") >= ALIKE), "near-copies")
         found = links if found is None else stored(found.union(links).distinct(), "near-copies")
-        waiting = met.join(links.select(F.col("a").alias("first"), F.col("b").alias("uuid")), ["uuid", "first"], "left_anti").select("uuid", "band", "key")
+        waiting = met.join(links.select(F.col("a").alias("first"), F.col("b").alias("uuid")), ["uuid", "first"], "left_anti").select("uuid", "key")
+
+
+def _split(mail: DataFrame) -> DataFrame:
+    """(uuid, w): the lower-cased words of every body that has enough of them."""
+    words = F.transform(word_array(F.coalesce("body", F.lit(""))), lambda w: F.lower(w))
+    return mail.select("uuid", words.alias("w")).where(F.size("w") >= SHINGLE)
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """(uuid, key) for the bands that a text shares with another; the keys alone tell which these are."""
+    keys = texts.select(F.col("own").alias("uuid"), F.explode("bands").alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "bands-shared")
+    return stored(keys.join(shared, "key", "left_semi"), "bands")
 
 
 def near_duplicate_messages(mail: DataFrame) -> DataFrame:
@@ -66,14 +80,14 @@ def near_duplicate_messages(mail: DataFrame) -> DataFrame:
     group; texts that are 0.9 alike do but for one pair in hundreds.
     """
     small_arrow_batches(mail.sparkSession)
-    words = F.transform(word_array(F.coalesce("body", F.lit(""))), lambda w: F.lower(w))
-    split = mail.select("uuid", words.alias("w")).where(F.size("w") >= SHINGLE)
-    named = stored(split.select("uuid", F.sha2(F.array_join("w", " "), 256).alias("text")), "body-digests")
-    texts = named.groupBy("text").agg(F.min("uuid").alias("own"))
     places = F.sequence(F.lit(1), F.size("w") - SHINGLE + 1)
     shingles = F.array_distinct(F.transform(places, lambda i: F.xxhash64(F.array_join(F.slice("w", i, SHINGLE), " "))))
-    chosen = split.join(texts.select(F.col("own").alias("uuid")), "uuid", "left_semi")
-    links = _linked(stored(chosen.select("uuid", shingles.alias("shingles")), "body-shingles"))
+    digest = F.unhex(F.sha2(F.array_join("w", " "), 256))
+    named = stored(_split(mail).select("uuid", digest.alias("text"), _bands(shingles).alias("bands")), "body-digests")
+    texts = stored(named.groupBy("text").agg(F.min("uuid").alias("own"), F.first("bands").alias("bands")), "body-texts")
+    waiting = _candidates(texts)
+    chosen = mail.select("uuid", "body").join(stored(waiting.select("uuid").distinct(), "bodies-compared"), "uuid", "left_semi")
+    links = _linked(waiting, stored(_split(chosen).select("uuid", shingles.alias("shingles")), "body-shingles"))
     links = stored(links, "near-copies")
     roots = stored(component_roots(links.select("a", "b")), "near-copy-groups")
     ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
@@ -84,8 +98,8 @@ def near_duplicate_messages(mail: DataFrame) -> DataFrame:
         best = F.max_by(F.struct(F.col("a").alias("match"), "similarity"), F.struct("similarity", "a")).alias("m")
         edge = stored(steps.groupBy(F.col("b").alias("own")).agg(best).select("own", "m.*"), "near-copy-matches")
         reached = reached.union(edge)
-    grouped = texts.join(reached, "own", "left").join(roots.withColumnsRenamed({"node": "own"}), "own", "left")
-    every = named.join(grouped, "text").withColumn("representative", F.coalesce("root", "own"))
+    grouped = texts.drop("bands").join(reached, "own", "left").join(roots.withColumnsRenamed({"node": "own"}), "own", "left")
+    every = named.drop("bands").join(grouped, "text").withColumn("representative", F.coalesce("root", "own"))
     sizes = every.groupBy("representative").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     copy = F.col("uuid") != F.col("own")
     match, similarity = F.when(copy, F.col("own")).otherwise(F.col("match")), F.when(copy, 1.0).otherwise(F.col("similarity"))
