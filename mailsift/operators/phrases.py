@@ -5,10 +5,14 @@ a search reads only the parts of its files that hold the searched words. Parquet
 positions as differences, which are small.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.text import word_array
+from mailsift.session import small_arrow_batches
 
 FIELDS = ("subject", "body")
 
@@ -17,16 +21,40 @@ def _lowered(text) -> Column:
     return F.transform(word_array(text), lambda w: F.lower(w))
 
 
+def _places(lists: Column) -> Column:
+    """Each different word of a list with its positions, ascending."""
+
+    @F.arrow_udf("array<struct<word:string,positions:array<int>>>")
+    def of(lists: pa.Array) -> pa.Array:
+        words, sizes = lists.flatten(), pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(lists)), sizes)
+        position = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        key = row * (len(words) + 1) + words.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        ends = lambda x: pa.array(x, pa.int32())
+        positions = pa.ListArray.from_arrays(ends(np.append(first, len(words))), ends(position[order]))
+        found = pa.StructArray.from_arrays([words.take(pa.array(order[first])), positions], ["word", "positions"])
+        return pa.ListArray.from_arrays(ends(np.append(0, np.cumsum(np.bincount(row[order[first]], minlength=len(lists))))), found)
+
+    return of(lists)
+
+
+def _word_rows(mail: DataFrame) -> DataFrame:
+    """(word, uuid, field, positions) of subject and body, gathered where a message is read."""
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), _lowered(F.coalesce(f, F.lit(""))).alias("words")) for f in FIELDS])
+    each = mail.select("uuid", F.explode(fields).alias("f")).select("uuid", "f.field", F.explode(_places(F.col("f.words"))).alias("w"))
+    return each.select("w.word", "uuid", "field", "w.positions")
+
+
 def write_word_index(mail: DataFrame, path: str) -> None:
     """Write (word, uuid, field, positions) for subject and body; positions count words from 0.
 
     Rows are dealt by ranges of word and message, so a word that is in every message fills
     several files. Null texts have no words; the next write needs a new ``path``.
     """
-    fields = F.array(*[F.struct(F.lit(f).alias("field"), _lowered(F.coalesce(f, F.lit(""))).alias("words")) for f in FIELDS])
-    each = mail.select("uuid", F.explode(fields).alias("f")).select("uuid", "f.field", F.posexplode("f.words").alias("position", "word"))
-    rows = each.groupBy("word", "uuid", "field").agg(F.array_sort(F.collect_list("position")).alias("positions"))
-    ordered = rows.repartitionByRange("word", "uuid").sortWithinPartitions("word", "uuid", "field")
+    small_arrow_batches(mail.sparkSession)
+    ordered = _word_rows(mail).repartitionByRange("word", "uuid").sortWithinPartitions("word", "uuid", "field")
     differences = {"parquet.writer.version": "v2", "parquet.enable.dictionary#positions.list.element": "false"}
     ordered.write.options(**differences, **{"parquet.block.size": 16 << 20}).parquet(path)
 
@@ -54,9 +82,11 @@ def search_phrases(spark: SparkSession, index: str, phrases: list[tuple[str, int
     asked = asked.select("phrase", "gap", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
     wanted = sorted({r.word for r in asked.select("word").distinct().collect()})
     found = spark.read.parquet(index).where(F.col("word").isin(wanted)).join(F.broadcast(asked), "word")
-    lists = F.transform(F.array_sort(F.collect_list(F.struct("place", "positions"))), lambda x: x["positions"])
-    complete = found.groupBy("phrase", "gap", "uuid", "field").agg(lists.alias("lists"), F.first("size").alias("size")).where(F.size("lists") == F.col("size"))
-    starts = complete.select("phrase", "uuid", "field", _starts(F.col("lists"), F.col("gap")).alias("starts")).where(F.size("starts") > 0)
+    held = found.groupBy("phrase", "gap", "size", "uuid", "field").agg(F.collect_list(F.struct("place", "positions")).alias("held"))
+    # A message that is stored twice has two rows for a word.
+    of_place = lambda k: F.flatten(F.transform(F.filter("held", lambda x: x["place"] == k), lambda x: x["positions"]))
+    lists = held.select("phrase", "gap", "uuid", "field", F.transform(F.sequence(F.lit(0), F.col("size") - 1), of_place).alias("lists"))
+    starts = lists.select("phrase", "uuid", "field", F.array_distinct(_starts(F.col("lists"), F.col("gap"))).alias("starts")).where(F.size("starts") > 0)
     return starts.select("phrase", "uuid", "field", F.size("starts").cast("long").alias("matches"), F.array_min("starts").alias("first_position"))
 
 

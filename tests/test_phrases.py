@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from mailsift.operators.phrases import search_phrases, write_word_index
+from mailsift.operators.phrases import _word_rows, search_phrases, write_word_index
 
 
 def expected(texts, phrases):
@@ -53,3 +53,9 @@ def test_index_is_sorted_and_stores_differences(spark, tmp_path):
 def test_a_negative_gap_is_refused(spark, tmp_path):
     with pytest.raises(ValueError):
         search_phrases(spark, str(tmp_path), [("a b", -1)])
+
+
+def test_positions_are_gathered_without_moving_rows(spark):
+    rows = _word_rows(spark.createDataFrame([("u", "B a b", None), ("v", "", "a")], "uuid string, subject string, body string"))
+    assert sorted(map(tuple, rows.collect())) == [("a", "u", "subject", [1]), ("a", "v", "body", [0]), ("b", "u", "subject", [0, 2])]
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
