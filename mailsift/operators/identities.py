@@ -10,7 +10,7 @@ or more than one person whom the initial fits.
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions import addresses as A
@@ -71,16 +71,21 @@ def _misspelt(profiles: DataFrame) -> DataFrame:
     """
     size = F.length("name")
     without = F.transform(F.sequence(F.lit(1), size), lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, size)))
-    filed = profiles.where(size >= SHORTEST).select("*", F.explode(F.array_distinct(F.concat(F.array("name"), without))).alias("rest"))
-    strongest = F.max(F.struct("staff", "messages", "name", "parts")).alias("best")
-    met = filed.join(filed.groupBy("organisation", "rest").agg(strongest), ["organisation", "rest"]).where("name <> best.name")
+    rests = F.explode(F.array_distinct(F.concat(F.array("name"), without))).alias("rest")
+    # Every name has as many rows as letters, so they hold no more than what finds the strongest.
+    filed = profiles.where(size >= SHORTEST).select("organisation", "name", "staff", "messages", rests)
+    strongest = F.max(F.struct("staff", "messages", "name")).over(Window.partitionBy("organisation", "rest"))
+    met = filed.withColumn("best", strongest).where("name <> best.name")
     digits = lambda c: F.regexp_replace(c, "[^0-9]", "")
     rare = ~F.col("staff") & (F.col("messages") <= RARE * F.col("best.messages")) & (digits("name") == digits("best.name"))
-    near = met.where(rare & (F.levenshtein("name", "best.name") <= 1)).select("organisation", "name", "messages", "parts", "best").distinct()
+    near = met.where(rare & (F.levenshtein("name", "best.name") <= 1)).select("organisation", "name", F.col("best.name").alias("person"), F.col("best.messages").alias("n")).distinct()
+    near = stored(near, "sender-slips")
     # A different name that others bear as well is no slip.
     borne = profiles.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= BORNE).select("part")
-    other = near.select("organisation", "name", F.col("best.name").alias("person"), F.explode(F.array_except("parts", "best.parts")).alias("part")).join(borne, "part")
-    near = near.select("organisation", "name", F.col("best.name").alias("person"), F.col("best.messages").alias("n")).join(other, ["organisation", "name", "person"], "left_anti")
+    parts = profiles.select("organisation", "name", "parts")
+    both = near.join(parts, ["organisation", "name"]).join(parts.toDF("organisation", "person", "others"), ["organisation", "person"])
+    other = both.select("organisation", "name", "person", F.explode(F.array_except("parts", "others")).alias("part")).join(borne, "part")
+    near = near.join(other, ["organisation", "name", "person"], "left_anti")
     return near.groupBy("organisation", "name").agg(F.max_by("person", F.struct("n", "person")).alias("person")).withColumn("evidence", F.lit("spelling"))
 
 

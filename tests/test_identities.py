@@ -1,6 +1,7 @@
 """Senders and the people they are; all addresses are made up for the test."""
 
 from mailsift import jobs
+from mailsift.operators import identities
 from mailsift.operators.identities import sender_identities
 
 STAFF = [("ada.lovett", "Ada Lovett"), ("ada.lovetz", "Ada Lovetz"), ("bo.quist", "Bo Qvíst"), ("jan.mills", "xxx"), ("noah.gray", "Noah Gray")]
@@ -54,3 +55,12 @@ def test_every_stored_sender_has_a_person(spark, tables):
         assert len({r.sender for r in rows}) == len(rows) == jobs.distinct_sender_count(spark, tables(scale)).first()[0]
         people = {r.person for r in rows}
         assert people == {r.sender for r in rows if r.evidence in ("own", "none")} and len(people) < len(rows)
+
+
+def test_slips_are_found_without_joining_the_filed_names(spark, monkeypatch):
+    kept, plain = {}, identities.stored
+    monkeypatch.setattr(identities, "stored", lambda df, name: kept.setdefault(name, df) and plain(df, name))
+    mail = spark.createDataFrame([(s,) for s, (n, *_) in SENDERS.items() for _ in range(n)], "from string")
+    sender_identities(mail, spark.createDataFrame(STAFF, "emailPrefix string, Name string"), "corp.example")
+    assert ("adalovett", 57) in [(r.person, r.n) for r in kept["sender-slips"].collect()]
+    assert "Join" not in kept["sender-slips"]._jdf.queryExecution().executedPlan().toString()
