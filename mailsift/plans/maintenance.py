@@ -48,7 +48,7 @@ def compact_table(spark, table_root, num_files: int = None, file_bytes: int = CO
         num_files = max(1, -(-sum(stored_bytes(spark, x) for x in locations) // file_bytes))
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
-    return tables.publish(spark, tables.read_locations(spark, locations), table_root, base, num_files=num_files)
+    return tables.publish(spark, tables.read_locations(spark, locations), table_root, base, num_files=num_files, merge=True)
 
 
 def dedupe_table(spark, table_root) -> dict:

@@ -83,11 +83,11 @@ def adopt(spark, table_root, location) -> None:
     _commit(spark, table_root, 0, [location])
 
 
-def publish(spark, df: DataFrame, table_root, base: int, keep=(), num_files=None) -> str:
+def publish(spark, df: DataFrame, table_root, base: int, keep=(), num_files=None, merge=False) -> str:
     """Write ``df`` to a new folder and commit it, with the locations to ``keep``, as the version
     after ``base``. Returns the folder."""
     name = f"v-{time.time_ns():020d}-{_uuid.uuid4().hex[:8]}"
     location = f"{table_root}/{name}"
-    write_parquet(df, location, overwrite=False, num_files=num_files)
+    write_parquet(df, location, overwrite=False, num_files=num_files, merge=merge)
     _commit(spark, table_root, base, [*keep, name])
     return location

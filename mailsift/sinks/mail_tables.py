@@ -24,11 +24,17 @@ def _sized(df: DataFrame, num_files):
     return df.repartition(num_files) if num_files else df
 
 
-def write_parquet(df: DataFrame, path: str, overwrite=False, num_files=None) -> None:
+def _merged(df: DataFrame, num_files) -> DataFrame:
+    """``df`` in that many partitions, each made of whole ones next to one another if there are enough for an even size."""
+    return df.coalesce(num_files) if df.rdd.getNumPartitions() >= 2 * num_files else df.repartition(num_files)
+
+
+def write_parquet(df: DataFrame, path: str, overwrite=False, num_files=None, merge=False) -> None:
     """Snappy Parquet; ``num_files`` writes exactly that many evenly sized files (at most, if
-    some would be empty), however many rows each holds."""
+    some would be empty), however many rows each holds. ``merge`` suits stored rows that are
+    only copied: each file's task reads its part of them itself, still compressed."""
     (
-        _sized(df, num_files)
+        (_merged(df, num_files) if merge and num_files else _sized(df, num_files))
         .write.mode(_mode(overwrite))
         .option("compression", "snappy")
         .option("maxRecordsPerFile", 0 if num_files else MAX_RECORDS_PER_FILE)

@@ -130,6 +130,19 @@ def test_compaction_switches_whole_versions(spark, tables, tmp_path):
     assert bag(versioned.read_current(spark, root)) == bag(mail(spark, folder))
 
 
+def test_compaction_copies_whole_parts(spark, tmp_path):
+    # Made-up messages in twelve files; dealing rows out anew would mix each file's rows over both new ones.
+    rows = [(f"u{i:04d}", "x@corp.example", None, None, None, i, "s", None, "b", None) for i in range(1200)]
+    old, root = str(tmp_path / "old"), str(tmp_path / "t")
+    spark.createDataFrame(rows, MAIL_SCHEMA).repartitionByRange(12, "uuid").write.parquet(old)
+    versioned.adopt(spark, root, old)
+    location = maintenance.compact_table(spark, root, 2)
+    uuids = lambda folder: [{r.uuid for r in spark.read.parquet(f).select("uuid").collect()} for f in data_files(folder, ".parquet")]
+    new = uuids(location)
+    assert len(new) == 2 and sum(map(len, new)) == 1200 and min(map(len, new)) >= 400
+    assert all(any(part <= whole for whole in new) for part in uuids(old))
+
+
 def test_dedupe_report(spark, tables, tmp_path):
     folder = tables("odd")
     root = str(tmp_path / "t")
